@@ -8,7 +8,9 @@ subfolder, so jobs over different data never mix their outputs.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import pathlib
 
 from pyspark.sql import SparkSession
 
@@ -16,21 +18,34 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a machine-local temporary folder is
-    not safe on a cluster, so the caller must configure one.
+    When the session names none, the jobs set their own beside the SQL
+    warehouse, which a cluster keeps on shared storage, and record it in the
+    session so that ``DataFrame.checkpoint`` uses the same folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder all executors share"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/flowwatch-checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+@functools.lru_cache(maxsize=1)
+def code_version() -> str:
+    """A digest of this library's source, so that saved models and tables
+    written by other code are never mistaken for current ones."""
+    digest = hashlib.sha1()
+    package = pathlib.Path(__file__).resolve().parent
+    for path in sorted(package.rglob("*.py")):
+        digest.update(path.relative_to(package).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:10]
+
+
 def _key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{digest}-{code_version()}"
 
 
 class Workspace:
