@@ -37,55 +37,71 @@ def strip_carriage_return(col: Column) -> Column:
     return F.regexp_replace(col, "\r\\z", "")
 
 
-def with_file_headers(lines: DataFrame) -> DataFrame:
-    """Adds each file's header line to all its lines. Files are small, so the
-    shuffle by file name never builds a large group."""
-    per_file = Window.partitionBy("file_name")
-    return lines.withColumn(
-        "header", F.max(F.when(F.col("line_no") == 1, F.col("line"))).over(per_file)
+# Columns a record is bound from, in this order: keys, the 38 features, status.
+BOUND_COLUMNS = (*FEED_KEY_COLUMNS, *FEATURES, "status")
+_N_KEYS = len(FEED_KEY_COLUMNS)
+_N_FEATURES = len(FEATURES)
+
+
+def file_layout(header: Column) -> Column:
+    """What a header line says about its file: the 1-based field position of
+    each bound column (0 when absent), and the number of fields."""
+    names = F.split(strip_carriage_return(header), ",", -1)
+    positions = F.transform(
+        F.array(*[F.lit(c) for c in BOUND_COLUMNS]), lambda c: F.array_position(names, c).cast("int")
     )
+    return F.struct(positions.alias("positions"), F.size(names).alias("width"))
 
 
-def _cell(names: Column, fields: Column, name: str) -> Column:
-    idx = F.array_position(names, F.lit(name))
-    return F.when(idx > 0, F.try_element_at(fields, idx.cast("int")))
+def with_file_layout(lines: DataFrame) -> DataFrame:
+    """Adds each file's layout, read from its header line, to all its lines.
+    Files are small, so the shuffle by file name never builds a large
+    group, and the header is read once per file rather than once per line."""
+    per_file = Window.partitionBy("file_name")
+    return lines.withColumn(
+        "layout", F.max(F.when(F.col("line_no") == 1, file_layout(F.col("line")))).over(per_file)
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Judges and types every line of (file_name, arrived_at, line_no, line,
-    header) rows. Adds ``is_header``, ``text`` (the line without its
+    layout) rows. Adds ``is_header``, ``text`` (the line without its
     carriage return), ``reason`` (null for a valid data line and for the
-    header) and the typed record columns."""
-    text = strip_carriage_return(F.col("line"))
-    names = F.split(strip_carriage_return(F.col("header")), ",", -1)
+    header) and the typed record columns.
+
+    Cells are picked by the layout's positions and checked with array
+    functions, which keeps the generated code small however many features a
+    record has."""
+    fields = F.split(F.col("text"), ",", -1)
     df = (
         lines.withColumn("is_header", F.col("line_no") == 1)
-        .withColumn("text", text)
-        .withColumn("_names", names)
-        .withColumn("_fields", F.split(F.col("text"), ",", -1))
+        .withColumn("text", strip_carriage_return(F.col("line")))
+        .withColumn("_width", F.size(fields))
+        .withColumn(
+            "_cells",
+            F.transform(
+                F.col("layout.positions"), lambda i: F.when(i > 0, F.try_element_at(fields, i))
+            ),
+        )
+    )
+    positions, cells = F.col("layout.positions"), F.col("_cells")
+    values = F.slice(cells, _N_KEYS + 1, _N_FEATURES)
+    header_ok = F.coalesce(
+        F.forall(F.slice(positions, 1, _N_KEYS + _N_FEATURES), lambda i: i > 0), F.lit(False)
     )
-    names_c, fields_c = F.col("_names"), F.col("_fields")
-    required = (*FEED_KEY_COLUMNS, *FEATURES)
-    header_ok = F.lit(True)
-    for c in required:
-        header_ok = header_ok & (F.array_position(names_c, F.lit(c)) > 0)
-    header_ok = F.coalesce(header_ok, F.lit(False))
-    cells = {c: _cell(names_c, fields_c, c) for c in (*required, "status")}
-    numbers_ok = F.lit(True)
-    for c in FEATURES:
-        numbers_ok = numbers_ok & F.coalesce(cells[c].rlike(DECIMAL_PATTERN), F.lit(False))
+    numbers_ok = F.forall(values, lambda v: F.coalesce(v.rlike(DECIMAL_PATTERN), F.lit(False)))
+    conn_id, event_time, service, status = cells[0], cells[1], cells[2], cells[_N_KEYS + _N_FEATURES]
     reason = (
         F.when(F.col("is_header"), F.lit(None).cast("string"))
         .when(F.col("text") == "", F.lit("blank"))
         .when(~header_ok, F.lit("bad_header"))
-        .when(F.size(fields_c) != F.size(names_c), F.lit("field_count"))
-        .when(~F.coalesce(cells["conn_id"].rlike(ID_PATTERN), F.lit(False)), F.lit("bad_id"))
-        .when(~F.coalesce(cells["event_time"].rlike(TIME_PATTERN), F.lit(False)), F.lit("bad_time"))
+        .when(F.col("_width") != F.col("layout.width"), F.lit("field_count"))
+        .when(~F.coalesce(conn_id.rlike(ID_PATTERN), F.lit(False)), F.lit("bad_id"))
+        .when(~F.coalesce(event_time.rlike(TIME_PATTERN), F.lit(False)), F.lit("bad_time"))
         .when(~numbers_ok, F.lit("bad_number"))
     )
-    status = cells["status"]
-    valid = reason.isNull() & ~F.col("is_header")
-    return df.select(
+    valid = F.col("reason").isNull() & ~F.col("is_header")
+    return df.withColumn("reason", reason).select(
         "file_name",
         "line_no",
         "arrived_at",
@@ -93,13 +109,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "text",
         "is_header",
         header_ok.alias("header_ok"),
-        (F.array_position(names_c, F.lit("status")) > 0).alias("has_status"),
-        reason.alias("reason"),
-        F.when(valid, cells["conn_id"].try_cast("bigint")).alias("conn_id"),
-        F.when(valid, F.try_to_timestamp(cells["event_time"], F.lit(TIME_FORMAT))).alias("event_time"),
-        F.when(valid, cells["service"]).alias("service"),
+        F.coalesce(positions[_N_KEYS + _N_FEATURES] > 0, F.lit(False)).alias("has_status"),
+        "reason",
+        F.when(valid, conn_id.try_cast("bigint")).alias("conn_id"),
+        F.when(valid, F.try_to_timestamp(event_time, F.lit(TIME_FORMAT))).alias("event_time"),
+        F.when(valid, service).alias("service"),
         F.when(valid & status.isin(*CLASS_NAMES), status).alias("status"),
-        F.when(valid, F.array(*[cells[c].try_cast("double") for c in FEATURES])).alias("features"),
+        F.when(valid, F.transform(values, lambda v: v.try_cast("double"))).alias("features"),
     )
 
 
@@ -117,19 +133,22 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
 
 def parse_feed_table(feed_lines: DataFrame) -> DataFrame:
     """Parses an archived table of landed lines."""
-    return parse_lines(with_file_headers(feed_lines))
+    return parse_lines(with_file_layout(feed_lines))
 
 
 def positional_scan(feed_lines: DataFrame) -> DataFrame:
     """Reads lines the way a fixed-schema CSV reader does: field i binds to
     column i of the standard order whatever the header says, a cell that
     does not convert becomes null, extra fields are ignored."""
-    text = strip_carriage_return(F.col("line"))
     df = (
         feed_lines.filter(F.col("line_no") > 1)
-        .withColumn("text", text)
+        .withColumn("text", strip_carriage_return(F.col("line")))
         .filter(F.col("text") != "")
         .withColumn("_f", F.split(F.col("text"), ",", -1))
+        .withColumn(
+            "_num",
+            F.transform(F.col("_f"), lambda v: F.when(v.rlike(SIGNED_DECIMAL_PATTERN), v.try_cast("float"))),
+        )
     )
 
     def field(i: int) -> Column:
@@ -142,12 +161,12 @@ def positional_scan(feed_lines: DataFrame) -> DataFrame:
             c = F.when(v.rlike(SIGNED_INTEGER_PATTERN), v.try_cast("bigint"))
         elif name == "event_time":
             c = F.when(v.rlike(TIME_PATTERN), F.try_to_timestamp(v, F.lit(TIME_FORMAT)))
-        elif name in ("service",):
+        elif name == "service":
             c = v
         elif name == "status":
             c = F.when(v != "", v)
         else:
-            c = F.when(v.rlike(SIGNED_DECIMAL_PATTERN), v.try_cast("float"))
+            c = F.try_element_at(F.col("_num"), F.lit(i + 1))
         cols.append(c.alias(name))
     return df.select(*cols)
 
