@@ -346,3 +346,14 @@ def _materialise(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -
     path = Workspace(spark, data_dir).table(f"results/{name}")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def status_confusion(spark: SparkSession, rows: DataFrame, estimator_name: str) -> DataFrame:
+    """Fits the named classifier on rows whose ``split`` is train and counts
+    actual status against predicted class over the test rows, all four
+    combinations present. ``rows`` carries conn_id, features, label, split."""
+    fitted = md.ESTIMATORS[estimator_name]().fit(md.training_rows(rows))
+    scored = md.score(fitted, md.test_rows(rows))
+    return ev.confusion_long(scored).select(
+        F.col("actual").alias("status"), "predicted", "n"
+    )
