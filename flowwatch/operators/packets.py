@@ -119,14 +119,15 @@ def store_packets(spark: SparkSession, packets: DataFrame, archive: str, quarant
     """Writes valid packets partitioned by UTC event date, and rejects with
     their reason to a quarantine. Each date partition present in the input
     is replaced whole, so re-running over the same input leaves the archive
-    as it was, while dates the input does not touch stay untouched."""
+    as it was, while dates the input does not touch stay untouched. Every
+    task writes its own files for the dates it holds; no day is gathered
+    into one task."""
     judged = judge_packets(packets)
     (
         judged.filter(F.col("reason").isNull())
         .select(*PACKET_COLUMNS)
         .dropDuplicates(["packet_id"])
         .withColumn("event_date", utc_date(F.col("event_time")))
-        .repartition("event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
@@ -263,3 +264,33 @@ def approx_payload_percentiles(clean: DataFrame, accuracy: int = 10_000) -> Data
             F.col("q")[2].cast("int").alias("p99"),
         )
     )
+
+
+def activity_sessions(clean: DataFrame, gap_seconds: int = 60) -> DataFrame:
+    """Per source, maximal runs of packets whose consecutive gaps are at
+    most ``gap_seconds``: start, end (last packet + gap), packets, payload
+    bytes and distinct destinations."""
+    order = Window.partitionBy("src_ip").orderBy("event_time", "packet_id")
+    gap = gap_seconds * 1_000_000
+    t = F.unix_micros("event_time")
+    marked = clean.withColumn(
+        "starts", F.when(t - F.lag(t).over(order) <= gap, 0).otherwise(1)
+    ).withColumn("session_no", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (
+        marked.groupBy("src_ip", "session_no")
+        .agg(
+            F.min("event_time").alias("session_start"),
+            F.max("event_time").alias("last_time"),
+            F.count(F.lit(1)).alias("packets"),
+            F.sum("payload_len").cast("bigint").alias("payload_bytes"),
+            F.countDistinct("dst_ip").alias("destinations"),
+        )
+        .select(
+            "src_ip",
+            "session_start",
+            F.timestamp_micros(F.unix_micros("last_time") + gap).alias("session_end"),
+            "packets",
+            "payload_bytes",
+            "destinations",
+        )
+    )

@@ -165,3 +165,8 @@ def score_packet_connections(spark: SparkSession, data_dir: str) -> DataFrame:
         packet_connection_job(spark, data_dir)
     records = _header_feature_array(spark.read.parquet(path), from_array=False)
     return md.score(model, records, keep=["conn_id"])
+
+
+def activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-source activity sessions over cleaned packets, in one batch."""
+    return pk.activity_sessions(_clean(spark, data_dir))

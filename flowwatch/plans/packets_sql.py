@@ -207,3 +207,19 @@ SELECT src_ip, to_timestamp(floor(epoch_us(start_time) / 3600000000) * 3600) AS
        CAST(count(DISTINCT dst_ip) AS BIGINT) AS hosts
 FROM conns WHERE flag IN ('REJ', 'S0') GROUP BY 1, 2
 HAVING count(DISTINCT (dst_ip, dst_port)) >= 20"""
+
+# Per-source sessions: runs of packets whose gaps are at most 60 seconds.
+PACKET_STREAM_SESSIONS_SQL = f"""WITH {CLEAN_CTE},
+marked AS (
+    SELECT *, CASE WHEN epoch_us(event_time) - lag(epoch_us(event_time)) OVER w <= 60000000 THEN 0 ELSE 1 END AS starts
+    FROM clean WINDOW w AS (PARTITION BY src_ip ORDER BY event_time, packet_id)
+),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY src_ip ORDER BY event_time, packet_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+    FROM marked
+)
+SELECT src_ip, min(event_time) AS session_start, max(event_time) + INTERVAL 60 SECOND AS session_end,
+       CAST(count(*) AS BIGINT) AS packets, CAST(sum(payload_len) AS BIGINT) AS payload_bytes,
+       CAST(count(DISTINCT dst_ip) AS BIGINT) AS destinations
+FROM numbered GROUP BY src_ip, session_no"""
