@@ -45,63 +45,76 @@ _N_FEATURES = len(FEATURES)
 
 def file_layout(header: Column) -> Column:
     """What a header line says about its file: the 1-based field position of
-    each bound column (0 when absent), and the number of fields."""
+    each bound column (0 when absent), the number of fields, whether every
+    required column is present, and whether there is a status column."""
     names = F.split(strip_carriage_return(header), ",", -1)
-    positions = F.transform(
-        F.array(*[F.lit(c) for c in BOUND_COLUMNS]), lambda c: F.array_position(names, c).cast("int")
+    positions = [F.array_position(names, F.lit(c)).cast("int") for c in BOUND_COLUMNS]
+    required_ok = F.lit(True)
+    for p in positions[: _N_KEYS + _N_FEATURES]:
+        required_ok = required_ok & (p > 0)
+    return F.struct(
+        F.array(*positions).alias("positions"),
+        F.size(names).alias("width"),
+        required_ok.alias("header_ok"),
+        (positions[-1] > 0).alias("has_status"),
     )
-    return F.struct(positions.alias("positions"), F.size(names).alias("width"))
+
+
+def with_split_lines(lines: DataFrame) -> DataFrame:
+    """Adds ``text`` (the line without its carriage return) and ``fields``
+    (its comma-separated cells)."""
+    text = strip_carriage_return(F.col("line"))
+    return lines.withColumn("text", text).withColumn("fields", F.split(text, ",", -1))
 
 
 def with_file_layout(lines: DataFrame) -> DataFrame:
-    """Adds each file's layout, read from its header line, to all its lines.
-    Files are small, so the shuffle by file name never builds a large
-    group, and the header is read once per file rather than once per line."""
+    """Splits every line and adds its file's layout, read from the header
+    line. Files are small, so the shuffle by file name never builds a large
+    group; the header is read once per file, and each line is split once,
+    below the window, so later expressions read the cells as a column."""
     per_file = Window.partitionBy("file_name")
-    return lines.withColumn(
+    return with_split_lines(lines).withColumn(
         "layout", F.max(F.when(F.col("line_no") == 1, file_layout(F.col("line")))).over(per_file)
     )
 
 
+# A data line's feature cells, joined by commas, when every one is a plain decimal.
+_NUMBER = "([0-9]+\\.?[0-9]*|\\.[0-9]+)"
+FEATURE_CELLS_PATTERN = f"^{_NUMBER}(,{_NUMBER}){{{_N_FEATURES - 1}}}$"
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Judges and types every line of (file_name, arrived_at, line_no, line,
-    layout) rows. Adds ``is_header``, ``text`` (the line without its
-    carriage return), ``reason`` (null for a valid data line and for the
-    header) and the typed record columns.
-
-    Cells are picked by the layout's positions and checked with array
-    functions, which keeps the generated code small however many features a
-    record has."""
-    fields = F.split(F.col("text"), ",", -1)
-    df = (
-        lines.withColumn("is_header", F.col("line_no") == 1)
-        .withColumn("text", strip_carriage_return(F.col("line")))
-        .withColumn("_width", F.size(fields))
-        .withColumn(
-            "_cells",
-            F.transform(
-                F.col("layout.positions"), lambda i: F.when(i > 0, F.try_element_at(fields, i))
-            ),
-        )
-    )
-    positions, cells = F.col("layout.positions"), F.col("_cells")
-    values = F.slice(cells, _N_KEYS + 1, _N_FEATURES)
-    header_ok = F.coalesce(
-        F.forall(F.slice(positions, 1, _N_KEYS + _N_FEATURES), lambda i: i > 0), F.lit(False)
-    )
-    numbers_ok = F.forall(values, lambda v: F.coalesce(v.rlike(DECIMAL_PATTERN), F.lit(False)))
-    conn_id, event_time, service, status = cells[0], cells[1], cells[2], cells[_N_KEYS + _N_FEATURES]
+    text, fields, layout) rows. Adds ``is_header``, ``reason`` (null for a
+    valid data line and for the header) and the typed record columns.
+
+    Cells are picked by the layout's positions with plain array lookups on
+    the line's already split fields."""
+    df = lines.withColumn("is_header", F.col("line_no") == 1)
+    fields = F.col("fields")
+    positions = F.col("layout.positions")
+
+    def cell(k: int) -> Column:
+        return F.when(positions[k] > 0, F.try_element_at(fields, positions[k]))
+
+    cells = [cell(k) for k in range(len(BOUND_COLUMNS))]
+    conn_id, event_time, service = cells[0], cells[1], cells[2]
+    values = cells[_N_KEYS : _N_KEYS + _N_FEATURES]
+    status = cells[-1]
+    header_ok = F.coalesce(F.col("layout.header_ok"), F.lit(False))
+    numbers_ok = F.coalesce(F.concat_ws(",", *values).rlike(FEATURE_CELLS_PATTERN), F.lit(False))
     reason = (
         F.when(F.col("is_header"), F.lit(None).cast("string"))
         .when(F.col("text") == "", F.lit("blank"))
         .when(~header_ok, F.lit("bad_header"))
-        .when(F.col("_width") != F.col("layout.width"), F.lit("field_count"))
+        .when(F.size(fields) != F.col("layout.width"), F.lit("field_count"))
         .when(~F.coalesce(conn_id.rlike(ID_PATTERN), F.lit(False)), F.lit("bad_id"))
         .when(~F.coalesce(event_time.rlike(TIME_PATTERN), F.lit(False)), F.lit("bad_time"))
         .when(~numbers_ok, F.lit("bad_number"))
     )
+    df = df.withColumn("reason", reason)
     valid = F.col("reason").isNull() & ~F.col("is_header")
-    return df.withColumn("reason", reason).select(
+    return df.select(
         "file_name",
         "line_no",
         "arrived_at",
@@ -109,13 +122,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "text",
         "is_header",
         header_ok.alias("header_ok"),
-        F.coalesce(positions[_N_KEYS + _N_FEATURES] > 0, F.lit(False)).alias("has_status"),
+        F.coalesce(F.col("layout.has_status"), F.lit(False)).alias("has_status"),
         "reason",
         F.when(valid, conn_id.try_cast("bigint")).alias("conn_id"),
         F.when(valid, F.try_to_timestamp(event_time, F.lit(TIME_FORMAT))).alias("event_time"),
         F.when(valid, service).alias("service"),
         F.when(valid & status.isin(*CLASS_NAMES), status).alias("status"),
-        F.when(valid, F.transform(values, lambda v: v.try_cast("double"))).alias("features"),
+        F.when(valid, F.array(*[v.try_cast("double") for v in values])).alias("features"),
     )
 
 

@@ -38,8 +38,8 @@ def landed_lines(
     files_per_trigger: int | None = 1,
     pattern: str = "*.csv",
 ) -> DataFrame:
-    """A stream of (file_name, arrived_at, line_no, line, layout) rows, one
-    per line of each newly landed file. ``file_name`` is the file's path
+    """A stream of (file_name, arrived_at, line_no, line, text, fields,
+    layout) rows, one per line of each newly landed file. ``file_name`` is the file's path
     relative to ``names_relative_to``; ``arrived_at`` its modification time."""
     reader = (
         spark.readStream.format("text")
@@ -61,13 +61,22 @@ def landed_lines(
         fd.file_layout(parts[0]).alias("layout"),
         F.slice(parts, 1, count).alias("lines"),
     )
-    return files.select(
-        "file_name", "arrived_at", "layout", F.posexplode("lines").alias("pos", "line")
-    ).select(
+    # Each line is split inside the generator, so its cells arrive as a column.
+    split_lines = F.transform(
+        F.col("lines"),
+        lambda line: F.struct(
+            line.alias("line"),
+            fd.strip_carriage_return(line).alias("text"),
+            F.split(fd.strip_carriage_return(line), ",", -1).alias("fields"),
+        ),
+    )
+    return files.select("file_name", "arrived_at", "layout", F.posexplode(split_lines).alias("pos", "l")).select(
         "file_name",
         "arrived_at",
         (F.col("pos") + 1).cast("int").alias("line_no"),
-        "line",
+        F.col("l.line").alias("line"),
+        F.col("l.text").alias("text"),
+        F.col("l.fields").alias("fields"),
         "layout",
     )
 
