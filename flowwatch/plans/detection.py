@@ -17,7 +17,7 @@ from flowwatch.operators import features as ft
 from flowwatch.operators import models as md
 from flowwatch.operators import prepare as pr
 from flowwatch.sources.tables import read_table
-from flowwatch.workspace import Workspace
+from flowwatch.workspace import Workspace, path_exists
 
 FOREST_TREES = 10
 # Attack types left out of all training, to stand for attacks never seen before.
@@ -137,6 +137,14 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------
 
 
+def _write_once(spark: SparkSession, path: str, build) -> DataFrame:
+    """Writes a fitted artefact the first time it is needed and reads it
+    back ever after, so DataFrames already reading it stay valid."""
+    if not path_exists(spark, path + "/_SUCCESS"):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _normal_train(prepared: DataFrame) -> DataFrame:
     return prepared.filter((F.col("split") == "train") & (F.col("status") == "normal"))
 
@@ -155,23 +163,25 @@ def outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         RandomForestClassificationModel,
     )
     model.setLeafCol("leaf_vec")
-    counts_path = ws.table("service_forest_leaf_pairs")
-    dt.proximity_counts(model, normal, FOREST_TREES).write.mode("overwrite").parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
-    lookup_rows = counts.count()
     sizes = normal.groupBy("service").agg(F.count(F.lit(1)).alias("n_s"))
-    train_raw_path = ws.table("service_forest_train_raw")
-    dt.raw_outlier_scores(model, counts, sizes, normal, FOREST_TREES, lookup_rows).write.mode("overwrite").parquet(
-        train_raw_path
+    counts = _write_once(
+        spark, ws.table("service_forest_leaf_pairs"), lambda: dt.proximity_counts(model, normal, FOREST_TREES)
     )
-    train_raw = spark.read.parquet(train_raw_path)
-    norms_path = ws.model("service_forest_norms")
-    dt.normalise_by_service(train_raw).write.mode("overwrite").parquet(norms_path)
-    norms = spark.read.parquet(norms_path)
-    threshold = dt.standardised(train_raw, norms).agg(F.percentile_approx("score", 0.95, 10_000)).first()[0]
-    spark.createDataFrame([(float(threshold),)], "threshold double").write.mode("overwrite").parquet(
-        ws.model("service_forest_threshold")
+    lookup_rows = counts.count()
+    train_raw = _write_once(
+        spark,
+        ws.table("service_forest_train_raw"),
+        lambda: dt.raw_outlier_scores(model, counts, sizes, normal, FOREST_TREES, lookup_rows),
+    )
+    norms = _write_once(spark, ws.model("service_forest_norms"), lambda: dt.normalise_by_service(train_raw))
+    threshold_table = _write_once(
+        spark,
+        ws.model("service_forest_threshold"),
+        lambda: dt.standardised(train_raw, norms).agg(
+            F.percentile_approx("score", 0.95, 10_000).cast("double").alias("threshold")
+        ),
     )
+    threshold = threshold_table.first()[0]
     test = md.test_rows(prepared).select("conn_id", "service", "features")
     scored = dt.standardised(dt.raw_outlier_scores(model, counts, sizes, test, FOREST_TREES, lookup_rows), norms)
     return scored.select(
