@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from flowwatch.functions.columns import utc_date, utc_floor
+from flowwatch.operators.ordering import gap_sessions
 from flowwatch.workspace import Workspace
 
 PACKET_COLUMNS = [
@@ -269,18 +270,18 @@ def approx_payload_percentiles(clean: DataFrame, accuracy: int = 10_000) -> Data
 def activity_sessions(clean: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """Per source, maximal runs of packets whose consecutive gaps are at
     most ``gap_seconds``: start, end (last packet + gap), packets, payload
-    bytes and distinct destinations."""
-    order = Window.partitionBy("src_ip").orderBy("event_time", "packet_id")
+    bytes and distinct destinations. Sessions are found per minute-long slice
+    of each source and stitched, and aggregated map-side first, so a source sending a third of all
+    packets never lands in one task."""
     gap = gap_seconds * 1_000_000
-    t = F.unix_micros("event_time")
-    marked = clean.withColumn(
-        "starts", F.when(t - F.lag(t).over(order) <= gap, 0).otherwise(1)
-    ).withColumn("session_no", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    marked = gap_sessions(
+        clean.withColumn("_t", F.unix_micros("event_time")), ["src_ip"], "_t", "packet_id", gap, "session_no"
+    )
     return (
         marked.groupBy("src_ip", "session_no")
         .agg(
             F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("last_time"),
+            F.max("_t").alias("last_t"),
             F.count(F.lit(1)).alias("packets"),
             F.sum("payload_len").cast("bigint").alias("payload_bytes"),
             F.countDistinct("dst_ip").alias("destinations"),
@@ -288,7 +289,7 @@ def activity_sessions(clean: DataFrame, gap_seconds: int = 60) -> DataFrame:
         .select(
             "src_ip",
             "session_start",
-            F.timestamp_micros(F.unix_micros("last_time") + gap).alias("session_end"),
+            F.timestamp_micros(F.col("last_t") + gap).alias("session_end"),
             "packets",
             "payload_bytes",
             "destinations",

@@ -2,7 +2,9 @@
 
 A conversation is a protocol plus an unordered pair of endpoints (address,
 port); it splits into connections at idle gaps of more than 60 seconds. The
-sender of a connection's first packet is its source.
+sender of a connection's first packet is its source. Gaps are found per
+minute-long slice of each conversation and stitched, so even one
+conversation holding a third of all packets is spread over many tasks.
 
 The traffic features look back over recent connections of the same host or
 service. Both keys are badly skewed in real traffic (one web server or
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from flowwatch.functions.columns import MICROS_PER_SECOND, safe_ratio, seconds_between
+from flowwatch.operators.ordering import gap_sessions, positions_within, with_halo_buckets
 from flowwatch.schema import HOST_FEATURES, TIME_FEATURES
 
 CONNECTION_COLUMNS = [
@@ -53,14 +56,7 @@ def connection_features(clean: DataFrame, port_services: DataFrame, gap_seconds:
         F.unix_micros("event_time").alias("t"),
     )
     p = p.withColumn("lo", F.least("a", "b")).withColumn("hi", F.greatest("a", "b"))
-    conversation = Window.partitionBy("protocol", "lo", "hi").orderBy("t", "packet_id")
-    gap = gap_seconds * MICROS_PER_SECOND
-    p = p.withColumn(
-        "starts",
-        F.when(F.col("t") - F.lag("t").over(conversation) <= gap, 0).otherwise(1),
-    ).withColumn(
-        "seq", F.sum("starts").over(conversation.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    p = gap_sessions(p, ["protocol", "lo", "hi"], "t", "packet_id", gap_seconds * MICROS_PER_SECOND, "seq")
     from_lo = F.col("a") == F.col("lo")
     conns = p.groupBy("protocol", "lo", "hi", "seq").agg(
         F.min(F.struct("t", "packet_id", "a", "b")).alias("first"),
@@ -183,36 +179,53 @@ def with_time_traffic_features(
     )
 
 
+# Positions per bucket of the host-based frames; each bucket also holds the
+# previous bucket's last rows, so no trailing frame crosses a bucket.
+HOST_BUCKET_SPAN = 1000
+
+
 def with_host_traffic_features(conns: DataFrame, last: int = 100) -> DataFrame:
     """Adds the ten features over the destination host's last ``last``
     connections (ordered by start time, then conn_id), and over the
-    service's last ``last`` connections for the host-diversity rate."""
+    service's last ``last`` connections for the host-diversity rate.
+
+    Positions within each host and each service are numbered without
+    gathering a host or service in one task; the trailing frames then run
+    over buckets of positions, each with its predecessors as a halo."""
+    back = last - 1
     base = (
         conns.withColumn("_t", F.unix_micros("start_time"))
         .withColumn("_s0", (F.col("flag") == "S0").cast("int"))
         .withColumn("_rej", (F.col("flag") == "REJ").cast("int"))
     )
-    host_order = Window.partitionBy("dst_ip").orderBy("_t", "conn_id")
-    svc_order = Window.partitionBy("service").orderBy("_t", "conn_id")
-    back = last - 1
-    base = base.withColumn("_r", F.row_number().over(host_order)).withColumn(
-        "_q", F.row_number().over(svc_order)
-    )
-    host_w = host_order.rowsBetween(-back, 0)
-    host_srv_w = Window.partitionBy("dst_ip", "service").orderBy("_r").rangeBetween(-back, 0)
-    host_port_w = Window.partitionBy("dst_ip", "src_port").orderBy("_r").rangeBetween(-back, 0)
-    svc_w = svc_order.rowsBetween(-back, 0)
-    svc_host_w = Window.partitionBy("service", "dst_ip").orderBy("_q").rangeBetween(-back, 0)
-    rows = (
-        base.withColumn("dst_host_count", F.count(F.lit(1)).over(host_w))
+    base = positions_within(base, ["dst_ip"], "_t", "conn_id", "_r")
+    base = positions_within(base, ["service"], "_t", "conn_id", "_q")
+
+    def frame(position: str, *keys: str) -> Window:
+        return Window.partitionBy(*keys).orderBy(position).rangeBetween(-back, 0)
+
+    by_host = with_halo_buckets(base, "_r", HOST_BUCKET_SPAN, back, "_rb", "_home")
+    host_w = frame("_r", "dst_ip", "_rb")
+    host_srv_w = frame("_r", "dst_ip", "_rb", "service")
+    host_port_w = frame("_r", "dst_ip", "_rb", "src_port")
+    by_host = (
+        by_host.withColumn("dst_host_count", F.count(F.lit(1)).over(host_w))
         .withColumn("_h_s0", F.sum("_s0").over(host_w))
         .withColumn("_h_rej", F.sum("_rej").over(host_w))
         .withColumn("dst_host_srv_count", F.count(F.lit(1)).over(host_srv_w))
         .withColumn("_hs_s0", F.sum("_s0").over(host_srv_w))
         .withColumn("_hs_rej", F.sum("_rej").over(host_srv_w))
         .withColumn("_hp", F.count(F.lit(1)).over(host_port_w))
-        .withColumn("_svc", F.count(F.lit(1)).over(svc_w))
+        .filter(F.col("_home"))
+        .drop("_rb", "_home")
+    )
+    by_service = with_halo_buckets(by_host, "_q", HOST_BUCKET_SPAN, back, "_qb", "_home")
+    svc_w = frame("_q", "service", "_qb")
+    svc_host_w = frame("_q", "service", "_qb", "dst_ip")
+    rows = (
+        by_service.withColumn("_svc", F.count(F.lit(1)).over(svc_w))
         .withColumn("_svc_same_host", F.count(F.lit(1)).over(svc_host_w))
+        .filter(F.col("_home"))
     )
     n, ns = F.col("dst_host_count"), F.col("dst_host_srv_count")
     same = ns / n

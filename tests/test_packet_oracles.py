@@ -68,3 +68,33 @@ def test_payload_percentiles_within_rank_error(spark, sf001):
             first = vs.index(got) + 1
             last = n - vs[::-1].index(got)
             assert first - 0.01 * n <= target <= last + 0.01 * n
+
+
+def test_activity_sessions_match_reference_sql(spark, sf001):
+    assert_same(pj.activity_sessions(spark, sf001).collect(), duck(sql.PACKET_STREAM_SESSIONS_SQL, sf001))
+
+
+def test_gap_sessions_split_a_hot_key_over_many_slices(spark):
+    from pyspark.sql import functions as F
+
+    from flowwatch.operators.ordering import gap_sessions, positions_within
+
+    from pyspark.sql import Window
+
+    # Made-up times: one key with most rows, gaps of 0..9 units, new session above 5.
+    rows = [("hot", i, (i * 7) % 10) for i in range(2000)] + [("cold", i, 3) for i in range(50)]
+    df = spark.createDataFrame(rows, "k string, id long, step long")
+    df = df.withColumn("t", F.sum("step").over(Window.partitionBy("k").orderBy("id")))
+    got = gap_sessions(df, ["k"], "t", "id", 5, "s", slice_micros=37)
+    got = positions_within(got, ["k"], "t", "id", "pos", slice_micros=23).collect()
+    expected = {}
+    for k in ("hot", "cold"):
+        mine = sorted((r for r in rows if r[0] == k), key=lambda r: r[1])
+        t, prev, session = 0, None, 0
+        for pos, (_, i, step) in enumerate(mine, start=1):
+            t += step
+            if prev is None or t - prev > 5:
+                session += 1
+            prev = t
+            expected[(k, i)] = (session, pos)
+    assert {(r.k, r.id): (r.s, r.pos) for r in got} == expected
