@@ -166,16 +166,24 @@ def with_step_watermarks(records: DataFrame, delay_seconds: int = WATERMARK_SECO
     """Adds, to each record, the watermark in force when its file was
     processed: the largest event time of all earlier files, minus the
     delay (null for the first file). Files are ordered by arrival, ties by
-    name; the running maximum runs over one row per file, not per record."""
-    per_file = records.groupBy("file_name").agg(
-        F.first("arrived_at").alias("arrived_at"), F.max("event_time").alias("file_max")
+    name. The running maximum runs over one row per file, in two levels:
+    within each hour of arrival, then across hours, so no task ever holds
+    every file."""
+    per_file = (
+        records.groupBy("file_name")
+        .agg(F.first("arrived_at").alias("arrived_at"), F.max(F.unix_micros("event_time")).alias("file_max"))
+        .withColumn("hour", F.floor(F.unix_micros("arrived_at") / (3600 * MICROS_PER_SECOND)))
     )
-    order = Window.orderBy("arrived_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_file.select(
+    within = Window.partitionBy("hour").orderBy("arrived_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    hours = per_file.groupBy("hour").agg(F.max("file_max").alias("hour_max"))
+    earlier_hours = hours.select(
+        "hour",
+        F.max("hour_max").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+    )
+    latest = F.greatest(F.max("file_max").over(within), F.col("before"))
+    marks = per_file.join(earlier_hours, "hour").select(
         "file_name",
-        F.timestamp_micros(
-            F.unix_micros(F.max("file_max").over(order)) - delay_seconds * MICROS_PER_SECOND
-        ).alias("watermark"),
+        F.timestamp_micros(latest - delay_seconds * MICROS_PER_SECOND).alias("watermark"),
     )
     return records.join(marks, "file_name", "left")
 
