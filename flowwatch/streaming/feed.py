@@ -256,8 +256,9 @@ def naive_bayes_counts_stream(spark, model, landing_dir, names_relative_to, file
 
 
 def processing_time_counts_stream(spark, model, landing_dir, names_relative_to, files_per_trigger=None) -> DataFrame:
-    """The original windowing: rows stamped with the micro-batch's clock
-    time, counted per sliding window of that time, status and prediction."""
+    """Processing-time windowing: rows stamped with the micro-batch's clock
+    time, counted per sliding window of that time, status and prediction.
+    Replays give different windows; event-time windows do not."""
     records = valid_records(parsed_stream(spark, landing_dir, names_relative_to, files_per_trigger))
     scored = (
         scored_records(model, records)
