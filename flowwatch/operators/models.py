@@ -145,17 +145,31 @@ def model_class_of(name: str) -> type:
     }[name]
 
 
-def trained_model(spark: SparkSession, data_dir: str, name: str, prepared: DataFrame):
-    """The named classifier fitted on the training split, saved once."""
+def trained_model(spark: SparkSession, data_dir: str, name: str, prepared: DataFrame, train: DataFrame | None = None):
+    """The named classifier fitted on the training split, saved once.
+    ``train`` may pass training rows already prepared (and persisted)."""
     ws = Workspace(spark, data_dir)
     return fit_or_load(
         spark,
         ws.model(name),
-        lambda: ESTIMATORS[name]().fit(training_rows(prepared)),
+        lambda: ESTIMATORS[name]().fit(train if train is not None else training_rows(prepared)),
         model_class_of(name),
     )
 
 
+def trained_models(spark: SparkSession, data_dir: str, names, prepared: DataFrame) -> dict:
+    """Several classifiers on the same training rows. Models not saved yet
+    are fitted from one persisted copy of the rows, released afterwards."""
+    ws = Workspace(spark, data_dir)
+    missing = [n for n in names if not path_exists(spark, ws.model(n) + "/metadata/_SUCCESS")]
+    train = training_rows(prepared).persist() if missing else None
+    try:
+        return {n: trained_model(spark, data_dir, n, prepared, train) for n in names}
+    finally:
+        if train is not None:
+            train.unpersist()
+
+
 def score(model, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Scores rows carrying a ``features`` array: prediction and the
     probability of anomaly (class 1)."""

@@ -128,8 +128,9 @@ def _score_all(spark: SparkSession, data_dir: str, names) -> DataFrame:
     (model, label, prediction)."""
     prepared = pr.prepared_table(spark, data_dir)
     df = md.with_vector(md.test_rows(prepared)).select("conn_id", "label", md.VECTOR)
+    models = md.trained_models(spark, data_dir, names, prepared)
     for name in names:
-        model = md.trained_model(spark, data_dir, name, prepared)
+        model = models[name]
         model.setPredictionCol(f"pred_{name}")
         model.setRawPredictionCol(f"raw_{name}")
         if hasattr(model, "setProbabilityCol"):
