@@ -81,11 +81,17 @@ def gap_sessions(
 def with_halo_buckets(df: DataFrame, position: str, span: int, reach: int, bucket: str, home: str) -> DataFrame:
     """Each row in the bucket of ``span`` positions holding it, plus a copy
     in the next bucket when it is among that bucket's ``reach`` predecessors,
-    so a trailing frame of up to ``reach`` rows never crosses a bucket."""
-    base = df.withColumn(bucket, F.floor((F.col(position) - 1) / span)).withColumn(home, F.lit(True))
-    halo = (
-        base.filter((F.col(position) - 1) % span >= span - reach)
-        .withColumn(bucket, F.col(bucket) + 1)
-        .withColumn(home, F.lit(False))
+    so a trailing frame of up to ``reach`` rows never crosses a bucket. The
+    copies come from one generator over the rows, not a second pass."""
+    own = F.floor((F.col(position) - 1) / span)
+    in_tail = (F.col(position) - 1) % span >= span - reach
+    targets = F.when(
+        in_tail,
+        F.array(F.struct(own.alias("b"), F.lit(True).alias("h")), F.struct((own + 1).alias("b"), F.lit(False).alias("h"))),
+    ).otherwise(F.array(F.struct(own.alias("b"), F.lit(True).alias("h"))))
+    return (
+        df.withColumn("_copy", F.explode(targets))
+        .withColumn(bucket, F.col("_copy.b"))
+        .withColumn(home, F.col("_copy.h"))
+        .drop("_copy")
     )
-    return base.unionByName(halo)

@@ -123,14 +123,20 @@ def connection_features(clean: DataFrame, port_services: DataFrame, gap_seconds:
 
 def _with_halo(df: DataFrame, t: str, bucket_micros: int, reach_micros: int) -> DataFrame:
     """Each row in its own time bucket, plus a copy in the next bucket when it
-    lies within ``reach`` of that bucket's start."""
-    home = df.withColumn("bucket", F.floor(F.col(t) / bucket_micros)).withColumn("home", F.lit(True))
-    halo = (
-        home.filter(F.col(t) - F.col("bucket") * bucket_micros >= bucket_micros - reach_micros)
-        .withColumn("bucket", F.col("bucket") + 1)
-        .withColumn("home", F.lit(False))
+    lies within ``reach`` of that bucket's start. The copies come from one
+    generator over the rows, not a second pass."""
+    own = F.floor(F.col(t) / bucket_micros)
+    in_tail = F.col(t) - own * bucket_micros >= bucket_micros - reach_micros
+    targets = F.when(
+        in_tail,
+        F.array(F.struct(own.alias("b"), F.lit(True).alias("h")), F.struct((own + 1).alias("b"), F.lit(False).alias("h"))),
+    ).otherwise(F.array(F.struct(own.alias("b"), F.lit(True).alias("h"))))
+    return (
+        df.withColumn("_copy", F.explode(targets))
+        .withColumn("bucket", F.col("_copy.b"))
+        .withColumn("home", F.col("_copy.h"))
+        .drop("_copy")
     )
-    return home.unionByName(halo)
 
 
 def with_time_traffic_features(
