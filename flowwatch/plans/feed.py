@@ -42,6 +42,29 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.quarantined_lines(_parsed(spark, data_dir))
 
 
+def ingest_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parses the archived lines once and writes the typed records and the
+    quarantine as tables side by side; returns both, read back."""
+    ws = Workspace(spark, data_dir)
+    parsed_path = ws.table("feed_parsed")
+    _parsed(spark, data_dir).write.mode("overwrite").parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    records_path, quarantine_path = ws.table("feed_records"), ws.table("feed_quarantine")
+    fd.ingested_records(parsed).write.mode("overwrite").parquet(records_path)
+    fd.quarantined_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.parquet(records_path), spark.read.parquet(quarantine_path)
+
+
+def feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch ingest: records and quarantine written; records returned."""
+    return ingest_tables(spark, data_dir)[0]
+
+
+def feed_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch ingest: records and quarantine written; quarantine returned."""
+    return ingest_tables(spark, data_dir)[1]
+
+
 def feed_positional_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines read as a fixed-schema reader binds them: by position."""
     return fd.positional_scan(read_table(spark, data_dir, "feed_lines"))

@@ -33,7 +33,12 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_packets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per valid packet, repeated loads collapsed, protocol named."""
+    """One row per valid packet, repeated loads collapsed, protocol named.
+    The rows it sets aside go to a quarantine table with their reason;
+    ``flowwatch.operators.packets.filter_packets`` narrows the result by
+    protocol, port or time range."""
+    _, quarantine = pk.archive_paths(spark, data_dir)
+    pk.packet_rejects(_packets(spark, data_dir)).write.mode("overwrite").parquet(quarantine)
     return _clean(spark, data_dir)
 
 
