@@ -352,7 +352,9 @@ def _materialise(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -
 def status_confusion(spark: SparkSession, rows: DataFrame, estimator_name: str) -> DataFrame:
     """Fits the named classifier on rows whose ``split`` is train and counts
     actual status against predicted class over the test rows, all four
-    combinations present. ``rows`` carries conn_id, features, label, split."""
+    combinations present. ``rows`` carries conn_id, features, label, split;
+    rows with a null or NaN feature cannot be scored and are set aside."""
+    rows = rows.filter(F.forall("features", lambda x: x.isNotNull() & ~F.isnan(x)))
     fitted = md.ESTIMATORS[estimator_name]().fit(md.training_rows(rows))
     scored = md.score(fitted, md.test_rows(rows))
     return ev.confusion_long(scored).select(
