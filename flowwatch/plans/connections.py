@@ -59,6 +59,27 @@ def training_set_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.validate_training_set(spark, data_dir)
 
 
+def training_csv_schema():
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+    from flowwatch.schema import FEATURES
+
+    return StructType([StructField(c, DoubleType()) for c in FEATURES] + [StructField("status", StringType())])
+
+
+def training_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads back the headed CSV export of usable records (38 features, then
+    status) with a fixed schema; a file whose header names other columns, or
+    the same ones in another order, fails instead of binding by position."""
+    from flowwatch.sources.tables import csv_scan
+
+    ws = Workspace(spark, data_dir)
+    export = ws.path("exports", "training_csv")
+    if not ws.exists(export + "/_SUCCESS"):
+        pr.validate_training_set(spark, data_dir)
+    return csv_scan(spark, export, training_csv_schema())
+
+
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency-ordered numbering of the stored status spellings."""
     return pr.label_index(_connections(spark, data_dir))
@@ -317,30 +338,19 @@ def cross_validate_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
             )
             parts.append(scored)
         evals = parts[0].unionByName(parts[1]).unionByName(parts[2])
-        totals = train.groupBy("fold").agg(F.count(F.lit(1)).alias("in_fold"))
-        result = (
-            evals.join(totals, "fold", "left")
-            .withColumn("in_fold", F.coalesce("in_fold", F.lit(0)))
-            .withColumn("fit_rows", F.sum("in_fold").over(_all_rows()) - F.col("in_fold"))
-            .select(
-                F.col("fold").cast("int").alias("fold"),
-                "fit_rows",
-                "eval_rows",
-                "correct",
-                safe_ratio(F.col("correct"), F.col("eval_rows")).alias("accuracy"),
-            )
+        total = train.count()
+        result = evals.select(
+            F.col("fold").cast("int").alias("fold"),
+            (F.lit(total) - F.col("eval_rows")).alias("fit_rows"),
+            "eval_rows",
+            "correct",
+            safe_ratio(F.col("correct"), F.col("eval_rows")).alias("accuracy"),
         )
         return _materialise(spark, data_dir, "cross_validate_naive_bayes", result)
     finally:
         train.unpersist()
 
 
-def _all_rows():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()
-
-
 def _materialise(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Writes a small result as a table and reads it back, cutting lineage so
     that cached inputs can be released."""

@@ -40,3 +40,30 @@ def test_matches_reference_sql(spark, sf001, job, reference):
 def test_prediction_summary_is_sorted(spark, sf001):
     rows = conn.prediction_summary(spark, sf001).collect()
     assert_same(rows, duck(sql.PREDICTION_SUMMARY_SQL, sf001), ordered=True)
+
+
+def test_training_csv_round_trip(spark, sf001):
+    from flowwatch.operators import prepare as pr
+    from flowwatch.schema import FEATURES
+
+    conn.training_set_validation(spark, sf001)
+    back = conn.training_csv_scan(spark, sf001).collect()
+    usable = pr.prepared_table(spark, sf001).select("features", "status").collect()
+    assert sorted((tuple(r[c] for c in FEATURES), r.status) for r in back) == sorted(
+        (tuple(r.features), r.status) for r in usable
+    )
+
+
+def test_training_csv_scan_rejects_a_reordered_header(spark, scratch):
+    import pytest
+
+    from flowwatch.sources.tables import csv_scan
+
+    # Made-up rows with the first two columns swapped in the header.
+    with open(f"{scratch}/x.csv", "w") as fh:
+        fh.write("src_bytes,duration\n1,2\n")
+    from pyspark.sql.types import DoubleType, StructField, StructType
+
+    schema = StructType([StructField("duration", DoubleType()), StructField("src_bytes", DoubleType())])
+    with pytest.raises(Exception):
+        csv_scan(spark, f"{scratch}/x.csv", schema).collect()

@@ -127,3 +127,34 @@ def test_complete_counts_cover_every_record_three_times(spark, landing):
     total = spark.read.parquet(f"{root}/cc").agg(F.sum("n")).first()[0]
     records = fd.ingested_records(fd.parse_feed_table(_lines_table(spark, files))).count()
     assert total == 3 * records
+
+
+def _tiny_forest(spark, files):
+    from flowwatch.functions.columns import label_of
+    from flowwatch.operators import models as md
+
+    records = fd.ingested_records(fd.parse_feed_table(_lines_table(spark, files)))
+    labelled = records.filter(F.col("status").isNotNull()).withColumn("label", label_of(F.col("status")))
+    labelled = labelled.withColumn("split", F.lit("train"))
+    return md.random_forest(num_trees=3, max_depth=3).fit(md.training_rows(labelled))
+
+
+def test_alerts_are_raised_once_across_a_restart(spark, scratch):
+    from flowwatch.operators import models as md
+
+    files = _files()
+    model = _tiny_forest(spark, files)
+    root = scratch
+    _land(root, files[:2])
+    sf.start_alerts(spark, model, f"{root}/landing", root, f"{root}/alerts", f"{root}/chk").awaitTermination()
+    _land(root, files[2:])
+    sf.start_alerts(spark, model, f"{root}/landing", root, f"{root}/alerts", f"{root}/chk").awaitTermination()
+    resumed = spark.read.parquet(f"{root}/alerts").collect()
+    assert len(resumed) == len({r.conn_id for r in resumed})
+    records = fd.ingested_records(fd.parse_feed_table(_lines_table(spark, files)))
+    scored = md.score(model, records, keep=["conn_id", "file_name", "arrived_at"])
+    expected = {r.conn_id for r in scored.filter("prediction = 1.0").collect()}
+    assert expected
+    assert {r.conn_id for r in resumed} == expected
+    first_files = {r.conn_id: r.file_name for r in fd.record_dedup(records).withColumnRenamed("first_file", "file_name").collect()}
+    assert all(r.first_file == first_files[r.conn_id] for r in resumed)
