@@ -113,9 +113,10 @@ def with_vector(df: DataFrame, array_col: str = "features") -> DataFrame:
 
 def stable_training_rows(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Fixes the partitioning and the row order of training rows, so seeded
-    sampling inside the learners gives the same model on every run."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sampling inside the learners gives the same model on every run. By
+    default there is one partition per core of the cluster, which keeps
+    every core busy in each training pass."""
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n, "conn_id").sortWithinPartitions("conn_id")
 
 

@@ -33,6 +33,5 @@ def build_session(
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark

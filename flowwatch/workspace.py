@@ -19,15 +19,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     When the session names none, the jobs set their own beside the SQL
-    warehouse, which a cluster keeps on shared storage, and record it in the
-    session so that ``DataFrame.checkpoint`` uses the same folder.
+    warehouse, which a cluster keeps on shared storage, as the context's
+    checkpoint folder, so that ``DataFrame.checkpoint`` uses it too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/flowwatch-checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/flowwatch-checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
