@@ -188,21 +188,26 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_model_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts of the tree and the forest, all four cells per model."""
-    scored = _score_all(spark, data_dir, ("decision_tree", "random_forest"))
-    return ev.confusion_long(scored, "model")
-
-
-def tree_model_report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The per-model printouts: summary, crosstab, matrix and accuracy."""
-    out: dict[str, DataFrame] = {}
-    for name in ("decision_tree", "random_forest"):
-        p = _scored_test(spark, data_dir, name)
-        out[f"{name}_summary"] = ev.prediction_summary(p)
-        out[f"{name}_crosstab"] = ev.prediction_crosstab(p)
-        out[f"{name}_confusion"] = ev.confusion_matrix(p)
-        out[f"{name}_accuracy"] = ev.accuracy_error(p)
-    return out
+    """Confusion counts of the tree and the forest, all four cells per
+    model. The per-model printouts (sorted summary, crosstab with rows =
+    predicted, confusion matrix with rows = actual, accuracy and error) are
+    written as report tables from the same scoring pass."""
+    scored = _score_all(spark, data_dir, ("decision_tree", "random_forest")).persist()
+    try:
+        ws = Workspace(spark, data_dir)
+        for name in ("decision_tree", "random_forest"):
+            rows = scored.filter(F.col("model") == name)
+            reports = {
+                "summary": ev.prediction_summary(rows),
+                "crosstab": ev.prediction_crosstab(rows),
+                "confusion": ev.confusion_matrix(rows),
+                "accuracy": ev.accuracy_error(rows),
+            }
+            for kind, report in reports.items():
+                report.coalesce(1).write.mode("overwrite").parquet(ws.table(f"reports/{name}/{kind}"))
+        return _materialise(spark, data_dir, "tree_model_reports", ev.confusion_long(scored, "model"))
+    finally:
+        scored.unpersist()
 
 
 def tune_forest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
