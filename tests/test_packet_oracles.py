@@ -98,3 +98,21 @@ def test_gap_sessions_split_a_hot_key_over_many_slices(spark):
             prev = t
             expected[(k, i)] = (session, pos)
     assert {(r.k, r.id): (r.s, r.pos) for r in got} == expected
+
+
+def test_filter_after_cleaning(spark, sf001):
+    import datetime as dt
+
+    from flowwatch.operators import packets as pk
+
+    start = dt.datetime(2026, 3, 3, 0, 0, tzinfo=dt.timezone.utc)
+    end = dt.datetime(2026, 3, 4, 0, 0, tzinfo=dt.timezone.utc)
+    got = pk.filter_packets(pj.clean_packets(spark, sf001), protocols=["tcp"], ports=[80, 443], start=start, end=end)
+    expected = duck(
+        f"""WITH {sql.CLEAN_CTE}
+        SELECT * FROM clean WHERE protocol = 'tcp' AND (src_port IN (80, 443) OR dst_port IN (80, 443))
+          AND event_time >= TIMESTAMPTZ '2026-03-03 00:00:00+00' AND event_time < TIMESTAMPTZ '2026-03-04 00:00:00+00'""",
+        sf001,
+    )
+    assert len(expected) > 0
+    assert_same(got.collect(), expected)
