@@ -44,14 +44,17 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parses the archived lines once and writes the typed records and the
-    quarantine as tables side by side; returns both, read back."""
+    quarantine as tables side by side; returns both, read back. The tables
+    are written once per input folder, so a second caller only reads them."""
     ws = Workspace(spark, data_dir)
-    parsed_path = ws.table("feed_parsed")
-    _parsed(spark, data_dir).write.mode("overwrite").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
     records_path, quarantine_path = ws.table("feed_records"), ws.table("feed_quarantine")
-    fd.ingested_records(parsed).write.mode("overwrite").parquet(records_path)
-    fd.quarantined_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
+    if not (ws.exists(records_path + "/_SUCCESS") and ws.exists(quarantine_path + "/_SUCCESS")):
+        parsed = _parsed(spark, data_dir).persist()
+        try:
+            fd.ingested_records(parsed).write.mode("overwrite").parquet(records_path)
+            fd.quarantined_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
+        finally:
+            parsed.unpersist()
     return spark.read.parquet(records_path), spark.read.parquet(quarantine_path)
 
 
