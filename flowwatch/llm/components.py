@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     each node hangs below its component's smallest one. Links stay distributed
     throughout; only their number and a checksum reach the driver."""
     a, b = links.columns
-    links = links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+    links = links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct().checkpoint()
     before = None
     while True:
         links = _small_star(_large_star(links)).checkpoint()

@@ -15,6 +15,7 @@ from flowwatch.llm.mixture import mix_report
 from flowwatch.llm.nearest import nearest_neighbours
 from flowwatch.llm.quality import score_quality
 from flowwatch.llm.simhash import near_duplicates
+from flowwatch.llm.suffix_dedup import drop_repeated_passages
 from flowwatch.llm.token_store import read_tokens, token_digests, write_tokens
 from flowwatch.llm.toxicity import score_toxicity
 from flowwatch.llm.url_filter import judge_urls
@@ -55,6 +56,12 @@ def page_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_page_boilerplate(_table(spark, data_dir, "pages"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to passages that occurred before."""
+    left = drop_repeated_passages(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages' URLs to crawl."""
     return judge_urls(_table(spark, data_dir, "pages"))
