@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from flowwatch.llm.batches import parts_by_size
 
 END_ID = 1
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 12_000
+PART_BYTES = 1_000_000  # of text encoded at once
 FILE_OPTIONS = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
@@ -56,8 +57,8 @@ class PieceEncoder:
         new = [p for p in pieces if p not in self.known]
         if len(self.known) + len(new) > KNOWN_PIECES:
             self.known, new = {}, pieces
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
+        for at in range(0, len(new), 2_000):
+            part = new[at : at + 2_000]
             for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[piece] = np.array(found.ids, "<i4").tobytes()
         return [self.known[p] for p in pieces]
@@ -86,7 +87,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, start, shard = PieceEncoder(spec.value), 0, TaskContext.get().partitionId()
         for batch in batches:
-            for part in parts_by_size(batch, "text"):
+            for part in parts_by_size(batch, "text", PART_BYTES):
                 tokens = encoder.encode(part.column("text"), end_id)
                 counts = pc.list_value_length(tokens).to_numpy().astype(np.int64)
                 starts = start + np.cumsum(counts) - counts
