@@ -20,8 +20,8 @@ Fitting uses at most ``FIT_DOCUMENTS`` labelled documents of at most
 ``FIT_CHARS`` characters; scoring covers every whole text.
 
 Defined results: null and empty texts have no sentence and get the lowest
-evidence; with labels of one class only, or none, every score is that class, or
-0.5. Rows that repeat a doc_id are scored one by one.
+evidence; with labels of one class only, every score is that class, and without
+labels it is 0. Rows that repeat a doc_id are scored one by one.
 """
 
 from __future__ import annotations
@@ -256,7 +256,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str) -> Subsequ
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     labelled = sample["label"].to_numpy()
     if len(set(labelled)) < 2:
-        return float(next(iter(counts), 0.5)) if len(counts) == 1 else 0.5
+        return float(next(iter(counts))) if len(counts) == 1 else 0.0
     shares = np.array([counts[y] / (labelled == y).sum() for y in labelled]) * len(labelled) / sum(counts.values())
     return SubsequenceMachine(sample["text"].tolist(), labelled, shares)
 
