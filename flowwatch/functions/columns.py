@@ -49,10 +49,6 @@ def features_array(cols: Iterable[str] = FEATURES) -> Column:
     return F.array(*[F.col(c).cast("double") for c in cols])
 
 
-def feature_columns(array_col: str = "features", cols: Iterable[str] = FEATURES) -> list[Column]:
-    """Named columns unpacked from a feature array."""
-    return [F.col(array_col)[i].alias(c) for i, c in enumerate(cols)]
-
 
 def utc_floor(ts: Column, seconds: int) -> Column:
     """Start of the UTC period of the given length holding each timestamp,

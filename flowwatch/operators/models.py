@@ -111,12 +111,15 @@ def with_vector(df: DataFrame, array_col: str = "features") -> DataFrame:
     return df.withColumn(VECTOR, array_to_vector(F.col(array_col)))
 
 
-def stable_training_rows(df: DataFrame, partitions: int | None = None) -> DataFrame:
+TRAINING_PARTITION_ROWS = 250_000
+LEAST_TRAINING_PARTITIONS = 8
+
+
+def stable_training_rows(df: DataFrame) -> DataFrame:
     """Fixes the partitioning and the row order of training rows, so seeded
-    sampling inside the learners gives the same model on every run. By
-    default there is one partition per core of the cluster, which keeps
-    every core busy in each training pass."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    sampling inside the learners gives the same model on every run and on
+    every cluster. The number of partitions follows the rows alone."""
+    n = max(LEAST_TRAINING_PARTITIONS, -(-df.count() // TRAINING_PARTITION_ROWS))
     return df.repartition(n, "conn_id").sortWithinPartitions("conn_id")
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import Window
 
 from flowwatch.functions.columns import utc_date, utc_floor
 from flowwatch.operators.ordering import gap_sessions
-from flowwatch.workspace import Workspace
+from flowwatch.sources.tables import merge_by_key
+from flowwatch.workspace import Workspace, path_exists
 
 PACKET_COLUMNS = [
     "packet_id", "sensor", "event_time", "ingested_at", "src_ip", "dst_ip", "src_port", "dst_port",
@@ -117,24 +118,21 @@ def filter_packets(
 
 
 def store_packets(spark: SparkSession, packets: DataFrame, archive: str, quarantine: str) -> None:
-    """Writes valid packets partitioned by UTC event date, and rejects with
-    their reason to a quarantine. Each date partition present in the input
-    is replaced whole, so re-running over the same input leaves the archive
-    as it was, while dates the input does not touch stay untouched. Every
-    task writes its own files for the dates it holds; no day is gathered
-    into one task."""
+    """Adds valid packets to an archive partitioned by UTC event date, and
+    rejects with their reason to a quarantine. Only packets that neither holds
+    yet are added, so late packets join those of their day and a repeated load
+    changes nothing. The archive is searched on the days that the input
+    touches only. Every task writes its own files for the dates it holds; no
+    day is gathered into one task."""
     judged = judge_packets(packets)
-    (
-        judged.filter(F.col("reason").isNull())
-        .select(*PACKET_COLUMNS)
-        .dropDuplicates(["packet_id"])
-        .withColumn("event_date", utc_date(F.col("event_time")))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(archive)
-    )
-    packet_rejects(packets).write.mode("overwrite").parquet(quarantine)
+    valid = judged.filter(F.col("reason").isNull()).withColumn("event_date", utc_date(F.col("event_time")))
+    fresh = valid.select(*PACKET_COLUMNS, "event_date").dropDuplicates(["packet_id"])
+    if path_exists(spark, archive + "/_SUCCESS"):
+        days = [r[0] for r in valid.select("event_date").distinct().collect()]
+        held = spark.read.parquet(archive).filter(F.col("event_date").isin(days)).select("packet_id")
+        fresh = fresh.join(held, "packet_id", "left_anti")
+    fresh.select(*PACKET_COLUMNS, "event_date").write.mode("append").partitionBy("event_date").parquet(archive)
+    merge_by_key(spark, packet_rejects(packets), quarantine, "packet_id")
 
 
 def archive_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:

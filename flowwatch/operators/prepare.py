@@ -23,9 +23,9 @@ from flowwatch.functions.columns import (
     normalised_status,
     safe_ratio,
 )
-from flowwatch.schema import CLASS_NAMES, FEATURES
-from flowwatch.sources.tables import csv_export, read_table
-from flowwatch.workspace import Workspace, path_exists
+from flowwatch.schema import CLASS_NAMES, FEATURES, SEED
+from flowwatch.sources.tables import csv_export, merge_by_key, read_table
+from flowwatch.workspace import Workspace
 
 TEST_SHARE_MODULUS = 10
 TEST_RESIDUES = 3  # conn_id % 10 in 0, 1, 2 is held out: 30%
@@ -85,8 +85,11 @@ def prepared_training_set(prepared: DataFrame) -> DataFrame:
     return prepared.select("conn_id", "features", "label", "split")
 
 
-def train_test_split(prepared: DataFrame) -> DataFrame:
-    return prepared.select("conn_id", "split")
+def train_test_split(prepared: DataFrame, train_share: float = 0.7, seed: int = SEED) -> DataFrame:
+    """Each row to train with the given probability, else to test. The draw is
+    a seeded hash of the key, so it does not depend on partitions or order."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "conn_id"), F.lit(1_000_000)) / 1_000_000
+    return prepared.select("conn_id", F.when(draw < train_share, "train").otherwise("test").alias("split"))
 
 
 def split_counts(prepared: DataFrame) -> DataFrame:
@@ -155,20 +158,6 @@ def validate_connections(connections: DataFrame) -> DataFrame:
 VALIDATION_COLUMNS = ["conn_id", "copies", "status", "attack_type", "label", "reason", "label_conflict"]
 
 
-def merge_by_key(spark: SparkSession, rows: DataFrame, store_path: str, key: str) -> None:
-    """Appends to a Parquet store only the rows whose key it does not hold
-    yet, so a resent or re-run batch adds nothing.
-
-    The anti-join shuffles both sides on the key; the store is read before
-    the append starts, so the job never reads what it writes."""
-    if path_exists(spark, store_path + "/_SUCCESS"):
-        held = spark.read.parquet(store_path).select(key)
-        fresh = rows.join(held, key, "left_anti")
-    else:
-        fresh = rows
-    fresh.write.mode("append").parquet(store_path)
-
-
 def validate_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation job: judges each record once, writes the judgement as a
     table, then from it the clean table, the quarantine, a headed CSV export

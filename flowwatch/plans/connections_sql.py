@@ -84,9 +84,6 @@ predictions AS (
 PREPARED_TRAINING_SET_SQL = f"""WITH {USABLE_CTE}
 SELECT conn_id, features, label, split FROM usable"""
 
-TRAIN_TEST_SPLIT_SQL = f"""WITH {USABLE_CTE}
-SELECT conn_id, split FROM usable"""
-
 # Usable rows per split and class, zero-filled.
 SPLIT_COUNTS_SQL = f"""WITH {USABLE_CTE}
 SELECT s.split, c.status, CAST(count(u.conn_id) AS BIGINT) AS n

@@ -9,6 +9,7 @@ import json
 from pyspark.ml.feature import ImputerModel, MinMaxScalerModel, StandardScalerModel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from flowwatch.workspace import Workspace, path_exists
 FOREST_TREES = 10
 # Attack types left out of all training, to stand for attacks never seen before.
 WITHHELD_TYPES = ("pw_guess", "file_drop")
+LIVE_COLUMNS = ("conn_id", "event_time", "service", "status")
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def fitted_imputer(spark: SparkSession, data_dir: str, strategy: str = "mean") -
     return md.fit_or_load(
         spark,
         Workspace(spark, data_dir).model(f"imputer_{strategy}"),
-        lambda: ft.imputer(strategy).fit(train),
+        lambda: ft.fit_imputer(train, strategy),
         ImputerModel,
     )
 
@@ -98,24 +100,56 @@ def _kmeans_fitting(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.stable_training_rows(ft.scaled(_scaler(spark, data_dir, "standard"), normal_train))
 
 
+def kmeans_flagger(spark: SparkSession, data_dir: str):
+    """The clustering detector, fitted on normal training rows and saved with
+    its centres, distance threshold and small clusters: a function that adds
+    cluster, distance and is_anomaly to rows with features."""
+    ws = Workspace(spark, data_dir)
+    params_path = ws.model("kmeans_params")
+    if not path_exists(spark, params_path + "/_SUCCESS"):
+        fitting = _kmeans_fitting(spark, data_dir).persist()
+        try:
+            model, centres, threshold, small = dt.kmeans_detector(fitting, k=3)
+        finally:
+            fitting.unpersist()
+        model.write().overwrite().save(ws.model("kmeans"))
+        params = json.dumps({"threshold": threshold, "small_clusters": small, "centres": centres})
+        spark.createDataFrame([(params,)], "params string").write.mode("overwrite").json(params_path)
+    model = KMeansModel.load(ws.model("kmeans"))
+    params = json.loads(spark.read.json(params_path).first()["params"])
+    scaler = _scaler(spark, data_dir, "standard")
+
+    def flag(rows: DataFrame) -> DataFrame:
+        flagged = dt.kmeans_flags(
+            model, params["centres"], params["threshold"], params["small_clusters"], ft.scaled(scaler, rows)
+        )
+        return flagged.withColumn("cluster", F.col("cluster").cast("int"))
+
+    return flag
+
+
 def kmeans_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows far from every cluster of normal traffic, or in a very
-    small cluster; labels only evaluate. Centres, scaling and threshold are
-    saved for live scoring."""
-    fitting = _kmeans_fitting(spark, data_dir).persist()
-    try:
-        model, centres, threshold, small = dt.kmeans_detector(fitting, k=3)
-    finally:
-        fitting.unpersist()
-    ws = Workspace(spark, data_dir)
-    model.write().overwrite().save(ws.model("kmeans"))
-    spark.createDataFrame(
-        [(json.dumps({"threshold": threshold, "small_clusters": small, "centres": centres}),)], "params string"
-    ).write.mode("overwrite").json(ws.model("kmeans_params"))
-    prepared = pr.prepared_table(spark, data_dir)
-    test = ft.scaled(_scaler(spark, data_dir, "standard"), md.test_rows(prepared))
-    flags = dt.kmeans_flags(model, centres, threshold, small, test)
-    return flags.select("conn_id", "label", F.col("cluster").cast("int").alias("cluster"), "distance", "is_anomaly")
+    small cluster; labels only evaluate."""
+    test = md.test_rows(pr.prepared_table(spark, data_dir))
+    return kmeans_flagger(spark, data_dir)(test).select("conn_id", "label", "cluster", "distance", "is_anomaly")
+
+
+def live_kmeans(spark: SparkSession, data_dir: str):
+    """The clustering detector for live records."""
+    flag = kmeans_flagger(spark, data_dir)
+    return lambda records: flag(records).select(*LIVE_COLUMNS, "cluster", "distance", "is_anomaly")
+
+
+def live_outliers(spark: SparkSession, data_dir: str):
+    """The forest outlier detector for live records."""
+    detect = outlier_detector(spark, data_dir)
+
+    def judge(records: DataFrame) -> DataFrame:
+        found = detect(records.select("conn_id", "service", "features")).drop("service")
+        return records.select(*LIVE_COLUMNS).join(found, "conn_id")
+
+    return judge
 
 
 def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,47 +183,58 @@ def _normal_train(prepared: DataFrame) -> DataFrame:
     return prepared.filter((F.col("split") == "train") & (F.col("status") == "normal"))
 
 
-def outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest outlier detector over held-out rows: conn_id, service,
-    score (null for an unseen service) and is_outlier. The forest,
-    per-service medians and deviations, and the threshold are saved."""
+def outlier_detector(spark: SparkSession, data_dir: str, exclude=()):
+    """The forest outlier detector, fitted on normal training rows and saved:
+    a function from (conn_id, service, features) rows to their score (null for
+    an unseen service) and is_outlier. Rows whose attack type is in
+    ``exclude`` are kept out of all fitting, however they are labelled."""
     ws = Workspace(spark, data_dir)
-    prepared = pr.prepared_table(spark, data_dir)
-    normal = _normal_train(prepared)
+    part = "service_forest_partial" if exclude else "service_forest"
+    normal = _normal_train(pr.prepared_table(spark, data_dir))
+    if exclude:
+        normal = normal.filter(F.col("attack_type").isNull() | ~F.col("attack_type").isin(*exclude))
     model = md.fit_or_load(
         spark,
-        ws.model("service_forest"),
+        ws.model(part),
         lambda: dt.fit_service_forest(normal, FOREST_TREES),
         RandomForestClassificationModel,
     )
     model.setLeafCol("leaf_vec")
     sizes = normal.groupBy("service").agg(F.count(F.lit(1)).alias("n_s"))
     counts = _write_once(
-        spark, ws.table("service_forest_leaf_pairs"), lambda: dt.proximity_counts(model, normal, FOREST_TREES)
+        spark, ws.table(f"{part}_leaf_pairs"), lambda: dt.proximity_counts(model, normal, FOREST_TREES)
     )
-    lookup_rows = counts.count()
     train_raw = _write_once(
         spark,
-        ws.table("service_forest_train_raw"),
-        lambda: dt.raw_outlier_scores(model, counts, sizes, normal, FOREST_TREES, lookup_rows),
+        ws.table(f"{part}_train_raw"),
+        lambda: dt.raw_outlier_scores(model, counts, sizes, normal, FOREST_TREES),
     )
-    norms = _write_once(spark, ws.model("service_forest_norms"), lambda: dt.normalise_by_service(train_raw))
+    norms = _write_once(spark, ws.model(f"{part}_norms"), lambda: dt.normalise_by_service(train_raw))
     threshold_table = _write_once(
         spark,
-        ws.model("service_forest_threshold"),
+        ws.model(f"{part}_threshold"),
         lambda: dt.standardised(train_raw, norms).agg(
             F.percentile_approx("score", 0.95, 10_000).cast("double").alias("threshold")
         ),
     )
     threshold = threshold_table.first()[0]
-    test = md.test_rows(prepared).select("conn_id", "service", "features")
-    scored = dt.standardised(dt.raw_outlier_scores(model, counts, sizes, test, FOREST_TREES, lookup_rows), norms)
-    return scored.select(
-        "conn_id",
-        "service",
-        "score",
-        (F.col("score").isNull() | (F.col("score") > F.lit(float(threshold)))).alias("is_outlier"),
-    )
+
+    def detect(rows: DataFrame) -> DataFrame:
+        scored = dt.standardised(dt.raw_outlier_scores(model, counts, sizes, rows, FOREST_TREES), norms)
+        return scored.select(
+            "conn_id",
+            "service",
+            "score",
+            (F.col("score").isNull() | (F.col("score") > F.lit(float(threshold)))).alias("is_outlier"),
+        )
+
+    return detect
+
+
+def outlier_scores(spark: SparkSession, data_dir: str, exclude=()) -> DataFrame:
+    """The forest outlier detector over held-out rows."""
+    test = md.test_rows(pr.prepared_table(spark, data_dir)).select("conn_id", "service", "features")
+    return outlier_detector(spark, data_dir, exclude)(test)
 
 
 def forest_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +268,7 @@ def hybrid_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _misuse_model(spark, data_dir, "misuse_forest_partial", exclude=WITHHELD_TYPES)
     test = md.test_rows(pr.prepared_table(spark, data_dir))
     typed = dt.misuse_predictions(model, test).select("conn_id", "attack_type", "predicted_type")
-    outliers = outlier_scores(spark, data_dir).select("conn_id", "is_outlier")
+    outliers = outlier_scores(spark, data_dir, exclude=WITHHELD_TYPES).select("conn_id", "is_outlier")
     known = F.col("predicted_type") != "normal"
     return typed.join(outliers, "conn_id", "left").select(
         "conn_id",

@@ -14,7 +14,7 @@ from flowwatch.operators import packets as pk
 from flowwatch.operators import prepare as pr
 from flowwatch.operators import traffic as tr
 from flowwatch.schema import FEATURES, HEADER_FEATURES
-from flowwatch.sources.tables import csv_export, read_table
+from flowwatch.sources.tables import csv_export, merge_by_key, read_table
 from flowwatch.workspace import Workspace
 
 # The read-back range of the archive check.
@@ -38,7 +38,7 @@ def clean_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     ``flowwatch.operators.packets.filter_packets`` narrows the result by
     protocol, port or time range."""
     _, quarantine = pk.archive_paths(spark, data_dir)
-    pk.packet_rejects(_packets(spark, data_dir)).write.mode("overwrite").parquet(quarantine)
+    merge_by_key(spark, pk.packet_rejects(_packets(spark, data_dir)), quarantine, "packet_id")
     return _clean(spark, data_dir)
 
 

@@ -21,11 +21,11 @@ from pyspark.sql import Window
 from flowwatch.schema import CLASS_NAMES, FEATURES, FEED_KEY_COLUMNS, FEED_STANDARD_ORDER
 
 # Patterns of valid cells.
-ID_PATTERN = r"^[0-9]+$"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}Z$"
-DECIMAL_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
-SIGNED_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+ID_PATTERN = r"^[0-9]+\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}Z\z"
+DECIMAL_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+SIGNED_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"
 
 INGEST_COLUMNS = ["file_name", "line_no", "arrived_at", "conn_id", "event_time", "service", "status", "features"]
@@ -80,7 +80,7 @@ def with_file_layout(lines: DataFrame) -> DataFrame:
 
 # A data line's feature cells, joined by commas, when every one is a plain decimal.
 _NUMBER = "([0-9]+\\.?[0-9]*|\\.[0-9]+)"
-FEATURE_CELLS_PATTERN = f"^{_NUMBER}(,{_NUMBER}){{{_N_FEATURES - 1}}}$"
+FEATURE_CELLS_PATTERN = f"^{_NUMBER}(,{_NUMBER}){{{_N_FEATURES - 1}}}\\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flowwatch.workspace import path_exists
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -28,3 +30,17 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
 def csv_export(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Writes headed CSV files, one per partition, in parallel."""
     df.write.mode(mode).option("header", True).csv(path)
+
+
+def merge_by_key(spark: SparkSession, rows: DataFrame, store_path: str, key: str) -> None:
+    """Appends to a Parquet store only the rows whose key it does not hold
+    yet, so a resent or re-run batch adds nothing.
+
+    The anti-join shuffles both sides on the key; the store is read before
+    the append starts, so the job never reads what it writes."""
+    if path_exists(spark, store_path + "/_SUCCESS"):
+        held = spark.read.parquet(store_path).select(key)
+        fresh = rows.join(held, key, "left_anti")
+    else:
+        fresh = rows
+    fresh.write.mode("append").parquet(store_path)

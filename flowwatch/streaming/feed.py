@@ -168,6 +168,47 @@ def start_ingest(
     return _start(parsed.writeStream.foreachBatch(write), checkpoint, available_now, state_partitions)
 
 
+def start_quarantine(
+    spark: SparkSession,
+    landing_dir: str,
+    names_relative_to: str,
+    quarantine_path: str,
+    checkpoint: str,
+    files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Rejected lines with their reason, beside a job that reads the valid
+    ones of the same folder."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        fd.quarantined_lines(df).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+
+    parsed = parsed_stream(spark, landing_dir, names_relative_to, files_per_trigger)
+    return _start(parsed.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def start_live_detection(
+    spark: SparkSession,
+    detect,
+    landing_dir: str,
+    names_relative_to: str,
+    output_path: str,
+    checkpoint: str,
+    files_per_trigger: int | None = None,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Appends what a saved detector says about each live connection once,
+    however often its record is delivered. ``detect`` turns valid records into
+    the rows to store."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        detect(df).write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
+
+    records = valid_records(parsed_stream(spark, landing_dir, names_relative_to, files_per_trigger))
+    return _start(records.dropDuplicates(["conn_id"]).writeStream.foreachBatch(write), checkpoint, available_now, state_partitions)
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """A table written batch by batch, without its batch column."""
     return spark.read.parquet(path).drop("batch")

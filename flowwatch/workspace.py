@@ -2,8 +2,9 @@
 
 Everything lives under the shared folder that the cluster names in
 ``spark.checkpoint.dir``, so that executors on any machine can read it and a
-lost executor never takes written work with it. Each input folder gets its own
-subfolder, so jobs over different data never mix their outputs.
+lost executor never takes written work with it. Each state of an input folder
+gets its own subfolder, so jobs over different data never mix their outputs,
+and tables and models are built anew once their input has changed.
 """
 
 from __future__ import annotations
@@ -42,18 +43,30 @@ def code_version() -> str:
     return digest.hexdigest()[:10]
 
 
-def _key(data_dir: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{digest}-{code_version()}"
+def input_version(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the names, sizes and modification times of all files below
+    a folder, read through Spark's file systems. It changes as soon as a table
+    grows or is replaced."""
+    start = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = start.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    digest, folders = hashlib.sha1(data_dir.encode()), [start] if fs.exists(start) else []
+    while folders:
+        for status in sorted(fs.listStatus(folders.pop()), key=lambda s: s.getPath().toString()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                seen = (status.getPath().toString(), status.getLen(), status.getModificationTime())
+                digest.update(repr(seen).encode())
+    return digest.hexdigest()[:12]
 
 
 class Workspace:
-    """Paths for the outputs of jobs that read one input folder."""
+    """Paths for the outputs of jobs that read one input folder as it is now."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
-        self.root = f"{checkpoint_root(spark)}/flowwatch/{_key(self.data_dir)}"
+        self.root = f"{checkpoint_root(spark)}/flowwatch/{input_version(spark, self.data_dir)}-{code_version()}"
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -64,9 +77,6 @@ class Workspace:
     def model(self, name: str) -> str:
         return self.path("models", name)
 
-    def stream_state(self, name: str) -> str:
-        return self.path("state", name)
-
     def exists(self, path: str) -> bool:
         return path_exists(self.spark, path)
 
@@ -77,13 +87,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries in a folder (empty when the folder is missing)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))

@@ -10,7 +10,6 @@ from tests.oracle import assert_same, duck
 
 CASES = [
     (conn.prepared_training_set, sql.PREPARED_TRAINING_SET_SQL),
-    (conn.train_test_split, sql.TRAIN_TEST_SPLIT_SQL),
     (conn.split_counts, sql.SPLIT_COUNTS_SQL),
     (conn.class_balance, sql.CLASS_BALANCE_SQL),
     (conn.training_set_validation, sql.TRAINING_SET_VALIDATION_SQL),

@@ -107,7 +107,7 @@ def test_forest_outlier_sum_equals_brute_force(spark, sf001):
     counts = dt.proximity_counts(model, normal, 10)
     sizes = normal.groupBy("service").agg(F.count(F.lit(1)).alias("n_s"))
     sample = md.test_rows(prepared).filter("service IN ('smtp', 'ssh')").limit(40)
-    fast = {r.conn_id: r.raw for r in dt.raw_outlier_scores(model, counts, sizes, sample, 10, counts.count()).collect()}
+    fast = {r.conn_id: r.raw for r in dt.raw_outlier_scores(model, counts, sizes, sample, 10).collect()}
     train = dt.leaves_of(model, normal).select("service", "leaves").collect()
     for row in dt.leaves_of(model, sample).select("conn_id", "service", "leaves").collect():
         peers = [t.leaves for t in train if t.service == row.service]
