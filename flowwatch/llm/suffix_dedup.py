@@ -11,7 +11,8 @@ The order is only needed among strings that can be equal. Every string is
 therefore sent to a bucket that its content chooses: the smallest hash of its
 16-byte pieces. Neighbouring strings mostly share that piece, so they travel as
 one stretch of text. Hashes that occur in one stretch only are dropped before
-any text moves, which leaves little more than the repeated text itself.
+any text moves, which leaves little more than the repeated text itself. Documents
+equal to an earlier one lose everything and are not searched.
 
 Texts are UTF-8 bytes and matches never cross documents. Earlier means a
 smaller doc_id, or an earlier place in the same document. Defined results: null
@@ -171,9 +172,12 @@ def drop_repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFr
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every document; ``kept``
     holds the bytes that are left."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    digests = texts.filter("doc_id is not null").select("doc_id", F.octet_length("text").alias("size"), F.unhex(F.sha2("text", 256)).alias("digest")).checkpoint()
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    copies = digests.join(first, "digest").filter((F.col("doc_id") > F.col("first")) & (F.col("size") >= length)).select("doc_id", "size").checkpoint()
     found = stretches(texts.filter("doc_id is not null"), length)
     shared = found.groupBy("hash").agg(F.sum("pieces").alias("times")).filter("times > 1").select("hash")
-    places = found.drop("pieces").join(shared, "hash").checkpoint()
+    places = found.drop("pieces").join(shared, "hash").join(copies, "doc_id", "left_anti").checkpoint()
     volume = places.agg(F.sum(F.col("n") + length - 1)).first()[0] or 0
     buckets = volume // BUCKET_BYTES + 1
 
@@ -181,6 +185,7 @@ def drop_repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFr
         for batch in batches:
             for part in parts_by_size(batch, "text", 1_000_000):
                 rows = []
+                part = part.filter(part.column("places").is_valid())
                 for doc_id, text, places in zip(*(c.to_pylist() for c in part.columns)):
                     data = text.encode("utf-8", "surrogatepass")
                     for p in places:
@@ -191,13 +196,15 @@ def drop_repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFr
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))], ["hash", "doc_id", "start", "n", "text"])
 
     by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("hash", "start", "n")).alias("places"))
-    quoted = texts.join(by_document, "doc_id").select("doc_id", "text", "places").mapInArrow(quote, "hash long, doc_id long, start int, n int, text binary")
+    # A left join, as below, so that both read the same exchange of the texts.
+    quoted = texts.join(by_document, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(quote, "hash long, doc_id long, start int, n int, text binary")
     repeated = (
         quoted.withColumn("bucket", F.pmod("hash", F.lit(buckets)))
         .groupBy("bucket")
         .applyInArrow(lambda bucket: repeated_starts(bucket, length), "doc_id long, start int, n int")
     )
-    runs = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    whole = copies.select("doc_id", F.lit(0).alias("start"), (F.col("size") - length + 1).alias("n"))
+    runs = repeated.union(whole).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
