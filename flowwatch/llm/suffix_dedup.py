@@ -34,7 +34,7 @@ from flowwatch.llm.batches import parts_by_size
 
 LENGTH = 100
 PIECE = 16
-BUCKET_BYTES = 4_000_000  # of text sorted in one call
+BUCKET_BYTES = 1_000_000  # of text sorted in one call
 
 
 def window_hashes(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -89,10 +89,14 @@ def stretches(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def _names(*keys: np.ndarray) -> np.ndarray:
     """Dense ranks of rows compared key by key."""
-    named = np.unique(keys[0], return_inverse=True)[1]
+    named, size = keys[0], int(keys[0].max(initial=0)) + 1
     for key in keys[1:]:
-        named = np.unique(named * (int(key.max(initial=0)) + 1) + key, return_inverse=True)[1]
-    return named
+        step = int(key.max(initial=0)) + 1
+        if size * step >= 1 << 62:  # too large for one number: rank what there is first
+            named = np.unique(named, return_inverse=True)[1]
+            size = len(named)
+        named, size = named * step + key, size * step
+    return np.unique(named, return_inverse=True)[1]
 
 
 def suffix_ranks(text: np.ndarray) -> np.ndarray:
@@ -183,7 +187,7 @@ def drop_repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFr
 
     def quote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in parts_by_size(batch, "text", 1_000_000):
+            for part in parts_by_size(batch, "text"):
                 rows = []
                 part = part.filter(part.column("places").is_valid())
                 for doc_id, text, places in zip(*(c.to_pylist() for c in part.columns)):
