@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PART_BYTES = 4_000_000
+PART_BYTES = 1_000_000
 
 
 def parts_by_size(batch: pa.RecordBatch, column: str, part_bytes: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
@@ -20,3 +20,4 @@ def parts_by_size(batch: pa.RecordBatch, column: str, part_bytes: int = PART_BYT
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()  # the worker serves other tasks after this one

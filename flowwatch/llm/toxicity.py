@@ -45,8 +45,7 @@ SPREAD = 7  # characters that a subsequence of four may span
 DECAY = 0.6  # for each character skipped
 TABLE_BITS = 20
 SENTENCE_WORDS = 24  # longer sentences are cut
-PART_BYTES = 2_000_000  # of text scored at once
-KNOWN_WORDS = 400_000  # kept in each task with their scores
+KNOWN_WORDS = 150_000  # kept in each task with their scores
 PREDICT_FROM = 0.5
 
 GAPS = list(combinations(range(1, SPREAD), 3))  # places of the other three characters after the first
@@ -272,7 +271,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted, known = machine.value, {}
         for batch in batches:
-            for part in parts_by_size(batch, "text", PART_BYTES):
+            for part in parts_by_size(batch, "text"):
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores_of(fitted, part, known))], ["doc_id", "score"])
 
     return (
@@ -290,7 +289,7 @@ def drop_toxic(documents: DataFrame, labels: DataFrame, label: str = "toxic", pr
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted, known = machine.value, {}
         for batch in batches:
-            for part in parts_by_size(batch, "text", PART_BYTES):
+            for part in parts_by_size(batch, "text"):
                 yield part.filter(pa.array(scores_of(fitted, part, known) < predict_from))
 
     return documents.mapInArrow(keep, documents.schema)
