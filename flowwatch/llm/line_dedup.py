@@ -61,7 +61,7 @@ def drop_boilerplate(
 ) -> DataFrame:
     """(key, host, n_lines, n_removed, text) for every row of ``pages``."""
     split = pages.select(F.col(key).alias("page"), host.alias("host"), text_lines(text).alias("lines"))
-    digests = split.select("page", "host", F.array_distinct(F.transform("lines", _digest)).alias("digests"))
+    digests = split.select("page", "host", F.array_distinct(F.transform("lines", _digest)).alias("digests")).checkpoint()
     found = boilerplate_lines(digests, max_share, min_pages)
     hits = (
         digests.select("page", "host", F.explode("digests").alias("digest"))
