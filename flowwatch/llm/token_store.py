@@ -13,7 +13,9 @@ sorts first; rows that repeat a doc_id stand side by side, in text order.
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowwatch.llm.batches import parts_by_size
+from flowwatch.llm.batches import parts_by_size, small_batches
 
 END_ID = 1
-KNOWN_PIECES = 12_000
+KNOWN_PIECES = 400_000  # held by a task, about 80 MB
 FILE_OPTIONS = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
@@ -47,6 +49,7 @@ class PieceEncoder:
     costs one lookup."""
 
     def __init__(self, spec: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
@@ -59,21 +62,18 @@ class PieceEncoder:
         for at in range(0, len(new), 2_000):
             part = new[at : at + 2_000]
             for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, "<i4").tobytes()
+                self.known[piece] = array("i", found.ids).tobytes()
         return [self.known[p] for p in pieces]
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         pieces = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         coded = pieces.flatten().dictionary_encode()
         values = self._ids(coded.dictionary.to_pylist())
-        lengths = np.fromiter((len(v) // 4 for v in values), np.int64, len(values))
-        starts = np.cumsum(lengths) - lengths
-        index = coded.indices.to_numpy()
-        each = lengths[index]
-        ends = np.concatenate([[0], np.cumsum(each)])
-        ids = np.frombuffer(b"".join(values), "<i4")[np.repeat(starts[index] - ends[:-1], each) + np.arange(ends[-1])]
-        offsets = pieces.offsets.to_numpy()
-        ends = ends[offsets - offsets[0]]
+        ends = np.cumsum([0, *map(len, values)], dtype=np.int64) // 4
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(values), "<i4")))
+        coded = lists.take(coded.indices)
+        ids, offsets = coded.flatten().to_numpy(), pieces.offsets.to_numpy()
+        ends = coded.offsets.to_numpy()[offsets - offsets[0]].astype(np.int64)
         ids = np.insert(ids, ends[1:], end_id)
         return pa.ListArray.from_arrays(pa.array(ends + np.arange(len(ends)), pa.int32()), pa.array(ids, pa.int32()))
 
@@ -96,14 +96,14 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
                     ["doc_id", "shard", "start_in_shard", "n_tokens", "tokens"],
                 )
 
-    (
+    rows = (
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(encode, "doc_id long, shard int, start_in_shard long, n_tokens long, tokens array<int>")
-        .write.options(**FILE_OPTIONS)
-        .parquet(path)
     )
+    with small_batches(documents.sparkSession):
+        rows.write.options(**FILE_OPTIONS).parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
