@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from flowwatch.llm import components, decontaminate, line_dedup, mixture, nearest, quality, simhash, suffix_dedup, token_store, toxicity, url_filter
+from flowwatch.llm import batches, components, decontaminate, line_dedup, mixture, nearest, quality, simhash, suffix_dedup, token_store, toxicity, url_filter
 
 DOCUMENTS = "doc_id long, text string, source string, size int, key string"
 
@@ -92,6 +92,28 @@ def test_tokens_round_trip(spark, documents, scratch):
         start += len(ids)
 
 
+def test_full_piece_cache_keeps_ids(documents, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_store, "KNOWN_PIECES", 50)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        spec = file.read()
+    encoder, tokenizer = token_store.PieceEncoder(spec), Tokenizer.from_str(spec)
+    texts = [r.text for r in documents.select("text").collect()]
+    for at in range(0, len(texts), 7):
+        part = texts[at : at + 7]
+        whole = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in part]
+        assert encoder.encode(pa.array(part, pa.string()), 1).to_pylist() == whole
+
+
+def test_small_batches_end_with_their_block(spark):
+    before = spark.conf.get(batches.BATCH_SETTING)
+    with pytest.raises(ValueError), batches.small_batches(spark, 7):
+        assert spark.conf.get(batches.BATCH_SETTING) == "7"
+        raise ValueError
+    assert spark.conf.get(batches.BATCH_SETTING) == before
+
+
 def brute_force_groups(points: list[int], max_bits: int) -> list[int]:
     root = list(range(len(points)))
     for _ in points:
