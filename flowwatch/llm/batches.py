@@ -37,3 +37,19 @@ def parts_by_size(batch: pa.RecordBatch, column: str, part_bytes: int = PART_BYT
         if end > start:
             yield batch.slice(start, end - start)
     pa.default_memory_pool().release_unused()  # the worker serves other tasks after this one
+
+
+def joined_by_size(batches: Iterator[pa.RecordBatch], column: str, part_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, joined until ``column`` holds about
+    ``part_bytes`` bytes; a longer value makes a part of its own."""
+    held, size = [], 0
+    for batch in batches:
+        for part in parts_by_size(batch, column, part_bytes):
+            more = pc.sum(pc.binary_length(part.column(column))).as_py() or 0
+            if held and size + more > part_bytes:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+            held.append(part)
+            size += more
+    if held:
+        yield pa.concat_batches(held)

@@ -92,20 +92,35 @@ def test_tokens_round_trip(spark, documents, scratch):
         start += len(ids)
 
 
-def test_full_piece_cache_keeps_ids(documents, monkeypatch):
+def test_pieces_keep_the_ids_of_whole_texts(documents, monkeypatch):
     from tokenizers import Tokenizer
 
-    monkeypatch.setattr(token_store, "KNOWN_PIECES", 50)
+    monkeypatch.setattr(token_store, "WORDS_AT_ONCE", 50)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         spec = file.read()
     encoder, tokenizer = token_store.PieceEncoder(spec), Tokenizer.from_str(spec)
-    texts = [r.text for r in documents.select("text").collect()]
+    odd = [  # made up: signs, digits, accents and special tokens next to words
+        "don't STOP's 5's a'll're2 !'s a|b a_b^c`d{e}f~g 12ab34cd",
+        "<|endoftext|>x x<|endoftext|> <|ENDOFTEXT|> <|startoftext|>abc.<|endoftext|>",
+        "e\u0301a. A\u0338= a\u2260b ŒuvreÇa b\tc\r\nd\u00a0e İstanbul ΣΑΣ. 你好,world。ok ½ Straße ÀÉ×Ü÷ý ª µm",
+        " ",
+        "\n\n",
+    ]
+    texts = odd + [r.text for r in documents.select("text").collect()]
     for at in range(0, len(texts), 7):
         part = texts[at : at + 7]
         whole = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in part]
         assert encoder.encode(pa.array(part, pa.string()), 1).to_pylist() == whole
 
 
+def test_joined_batches_keep_every_row_in_order():
+    texts = ["a" * n for n in (3, 0, 50, 4, 4, 9)] + [None, "b"]
+    rows = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
+    parts = list(batches.joined_by_size(iter([rows.slice(0, 4), rows.slice(4, 0), rows.slice(4)]), "text", 10))
+    assert [t for p in parts for t in p.column("text").to_pylist()] == texts
+    assert len(parts) < len(texts)
+
+
 def test_small_batches_end_with_their_block(spark):
     before = spark.conf.get(batches.BATCH_SETTING)
     with pytest.raises(ValueError), batches.small_batches(spark, 7):
