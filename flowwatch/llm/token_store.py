@@ -110,7 +110,8 @@ def piece_encoder(spec: str) -> PieceEncoder:
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
-    """Encodes the text of every document and writes the files to ``path``."""
+    """Encodes the text of every document and writes the files to ``path``. The
+    tokenizer has to be one of lower-case words whose last token is marked."""
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = documents.sparkSession.sparkContext.broadcast(file.read())
 
