@@ -11,8 +11,13 @@ The order is only needed among strings that can be equal. Every string is
 therefore sent to a bucket that its content chooses: the smallest hash of its
 16-byte pieces. Neighbouring strings mostly share that piece, so they travel as
 one stretch of text. Hashes that occur in one stretch only are dropped before
-any text moves, which leaves little more than the repeated text itself. Documents
-equal to an earlier one lose everything and are not searched.
+any text moves.
+
+Neither a common passage nor a common piece fills a bucket. Of equal stretches,
+told by digests, all but the first are repeated as a whole, and only the first
+is sorted; so copies of whole documents are never sorted. A hash that still has more than ``BUCKET_BYTES`` of different
+stretches, such as a common phrase in ever new surroundings, is not sorted: its
+strings are told apart by digests of their own.
 
 Texts are UTF-8 bytes and matches never cross documents. Earlier means a
 smaller doc_id, or an earlier place in the same document. Defined results: null
@@ -27,14 +32,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from flowwatch.llm.batches import parts_by_size
 
 LENGTH = 100
 PIECE = 16
 BUCKET_BYTES = 1_000_000  # of text sorted in one call
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def window_hashes(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -56,9 +64,10 @@ def window_hashes(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, n
 
 
 def stretches(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(hash, doc_id, start, n, pieces): ``n`` strings in a row, from ``start``
-    on, that share their smallest hash. ``pieces`` is 2 if more than one of
-    their pieces has it, so that the strings may repeat each other, else 1."""
+    """(hash, doc_id, start, n, pieces, digest): ``n`` strings in a row, from
+    ``start`` on, that share their smallest hash. ``pieces`` is 2 if more than
+    one of their pieces has it, so that the strings may repeat each other, else
+    1. ``digest`` is that of their text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,12 +88,14 @@ def stretches(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 count = np.add.reduceat(inside.astype(np.int64), start)
                 again = np.concatenate([[False], leads[:-1]]) & ~first & inside  # the hash stays though its piece has left
                 pieces = 1 + (np.add.reduceat(again.astype(np.int64), start) > 0)
+                text = memoryview(data)
+                digests = np.array([xxh3_64_intdigest(text[a:b]) for a, b in zip(start.tolist(), (start + count + length - 1).tolist())], np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashed[start]), part.column("doc_id").take(pa.array(owner[start])), pa.array((start - ends[owner[start]]).astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(pieces)],
-                    ["hash", "doc_id", "start", "n", "pieces"],
+                    [pa.array(hashed[start]), part.column("doc_id").take(pa.array(owner[start])), pa.array((start - ends[owner[start]]).astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(pieces), pa.array(digests.view(np.int64))],
+                    ["hash", "doc_id", "start", "n", "pieces", "digest"],
                 )
 
-    return documents.mapInArrow(cut, "hash long, doc_id long, start int, n int, pieces long")
+    return documents.mapInArrow(cut, "hash long, doc_id long, start int, n int, pieces long, digest long")
 
 
 def _names(*keys: np.ndarray) -> np.ndarray:
@@ -159,13 +170,33 @@ def repeated_starts(bucket: pa.Table, length: int = LENGTH) -> pa.Table:
     return pa.table({"doc_id": document[run], "start": start[run].astype(np.int32), "n": lengths.astype(np.int32)})
 
 
-def _strip(text: str | None, runs: list[dict] | None, length: int) -> tuple[int, int, int, bytes]:
+def written(rows: DataFrame) -> DataFrame:
+    """A checkpoint of ``rows``. Spark drops the shuffled data behind it at
+    once, not when the driver next collects its garbage."""
+    conf = rows.sparkSession.conf
+    before = conf.get(CLEANUP_SETTING)
+    conf.set(CLEANUP_SETTING, "true")
+    try:
+        return rows.select("*").checkpoint()  # a new query, which takes the setting
+    finally:
+        conf.set(CLEANUP_SETTING, before)
+
+
+def part_copies(places: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Of the places with equal keys, the first one, and (doc_id, start, n) of
+    all later ones."""
+    others = [c for c in places.columns if c not in (*keys, "doc_id", "start")]
+    # Written, so that the join below can split keys with very many places.
+    first = written(places.groupBy(*keys).agg(F.min(F.struct("doc_id", "start", *others)).alias("first")))
+    later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))
+    return first.select(*keys, "first.*"), places.join(first, [*keys]).filter(later).select("doc_id", "start", "n")
+
+
+def _strip(text: str | None, start: np.ndarray, n: np.ndarray, length: int) -> tuple[int, int, int, bytes]:
     data = (text or "").encode("utf-8", "surrogatepass")
-    change = np.zeros(len(data) + 1, np.int64)
-    for run in runs or ():
-        if run["start"] + run["n"] + length - 1 <= len(data):
-            change[run["start"]] += 1
-            change[run["start"] + run["n"] + length - 1] -= 1
+    end = start + n + length - 1
+    inside = end <= len(data)
+    change = np.bincount(start[inside], minlength=len(data) + 1) - np.bincount(end[inside], minlength=len(data) + 1)
     gone = np.cumsum(change[:-1]) > 0
     kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
     spans = int((gone & ~np.concatenate([[False], gone[:-1]])).sum()) if len(data) else 0
@@ -176,16 +207,19 @@ def drop_repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFr
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every document; ``kept``
     holds the bytes that are left."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    digests = texts.filter("doc_id is not null").select("doc_id", F.octet_length("text").alias("size"), F.unhex(F.sha2("text", 256)).alias("digest")).checkpoint()
-    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = digests.join(first, "digest").filter((F.col("doc_id") > F.col("first")) & (F.col("size") >= length)).select("doc_id", "size").checkpoint()
     found = stretches(texts.filter("doc_id is not null"), length)
-    shared = found.groupBy("hash").agg(F.sum("pieces").alias("times")).filter("times > 1").select("hash")
-    places = found.drop("pieces").join(shared, "hash").join(copies, "doc_id", "left_anti").checkpoint()
-    volume = places.agg(F.sum(F.col("n") + length - 1)).first()[0] or 0
-    buckets = volume // BUCKET_BYTES + 1
+    shared = written(found.groupBy("hash").agg(F.sum("pieces").alias("times")).filter("times > 1").select("hash"))
+    places = written(found.join(shared, "hash"))
+    distinct, repeated = part_copies(places, "hash", "digest")
+    size = F.col("n").cast("long") + length - 1
+    hashes = distinct.groupBy("hash").agg(F.sum("pieces").alias("times"), F.sum(size).alias("bytes")).filter("times > 1")
+    hashes = written(hashes.select("hash", (F.col("bytes") > BUCKET_BYTES).alias("large")))
+    compared = written(distinct.join(hashes, "hash").select("hash", "doc_id", "start", "n", "large"))
+    sizes = {r["large"]: r["bytes"] for r in compared.groupBy("large").agg(F.sum(size).alias("bytes")).collect()}
+    buckets = sizes.get(False, 0) // BUCKET_BYTES + 1
 
-    def quote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def quoted(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, int, int, bytes]]]:
+        """(hash, doc_id, start, n, text) of the places in each part of a batch."""
         for batch in batches:
             for part in parts_by_size(batch, "text"):
                 rows = []
@@ -197,23 +231,46 @@ def drop_repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFr
                         if end <= len(data):
                             rows.append((p["hash"], doc_id, p["start"], p["n"], data[p["start"] : end]))
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))], ["hash", "doc_id", "start", "n", "text"])
+                    yield rows
+
+    def quote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in quoted(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))], ["hash", "doc_id", "start", "n", "text"])
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in quoted(batches):
+            for _, doc_id, start, n, text in rows:
+                for at in range(0, n, 100_000):
+                    some = range(at, min(at + 100_000, n))
+                    digests = pa.array([xxh3_128_digest(text[i : i + length]) for i in some], pa.binary())
+                    yield pa.RecordBatch.from_arrays(
+                        [digests, pa.array(np.full(len(some), doc_id)), pa.array(np.arange(start + at, start + some.stop, dtype=np.int32)), pa.array(np.ones(len(some), np.int32))],
+                        ["digest", "doc_id", "start", "n"],
+                    )
+
+    def by_document(places: DataFrame) -> DataFrame:
+        return places.groupBy("doc_id").agg(F.collect_list(F.struct("hash", "start", "n")).alias("places"))
 
-    by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("hash", "start", "n")).alias("places"))
+    if True in sizes:
+        strings = texts.join(by_document(compared.filter("large")), "doc_id").select("doc_id", "text", "places")
+        repeated = repeated.union(part_copies(written(strings.mapInArrow(spell, "digest binary, doc_id long, start int, n int")), "digest")[1])
     # A left join, as below, so that both read the same exchange of the texts.
-    quoted = texts.join(by_document, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(quote, "hash long, doc_id long, start int, n int, text binary")
-    repeated = (
-        quoted.withColumn("bucket", F.pmod("hash", F.lit(buckets)))
+    stretched = texts.join(by_document(compared.filter("not large")), "doc_id", "left").select("doc_id", "text", "places")
+    repeated = repeated.union(
+        stretched.mapInArrow(quote, "hash long, doc_id long, start int, n int, text binary")
+        .withColumn("bucket", F.pmod("hash", F.lit(buckets)))
         .groupBy("bucket")
         .applyInArrow(lambda bucket: repeated_starts(bucket, length), "doc_id long, start int, n int")
     )
-    whole = copies.select("doc_id", F.lit(0).alias("start"), (F.col("size") - length + 1).alias("n"))
-    runs = repeated.union(whole).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    runs = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts_by_size(batch, "text"):
-                done = [_strip(t, r, length) for t, r in zip(part.column("text").to_pylist(), part.column("runs").to_pylist())]
+                runs = part.column("runs")
+                start, n = (c.to_numpy().astype(np.int64) for c in runs.flatten().flatten())
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(runs), 0).to_numpy())
+                done = [_strip(t, start[a:b], n[a:b], length) for t, a, b in zip(part.column("text").to_pylist(), [0, *ends], ends)]
                 columns = zip(*done) if done else ([],) * 4
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],

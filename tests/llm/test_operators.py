@@ -173,8 +173,8 @@ def test_suffix_order(letters):
         assert np.argsort(suffix_dedup.suffix_ranks(text)).tolist() == order
 
 
-def test_repeated_passages_match_brute_force(documents):
-    found = {r.doc_id: r for r in suffix_dedup.drop_repeated_passages(documents, 100).collect()}
+def assert_passages_removed(documents, left):
+    found = {r.doc_id: r for r in left.collect()}
     seen: set[bytes] = set()
     for row in documents.orderBy("doc_id").collect():
         data = (row.text or "").encode()
@@ -188,6 +188,28 @@ def test_repeated_passages_match_brute_force(documents):
     assert len(found) == documents.count()
 
 
+def test_repeated_passages_match_brute_force(documents):
+    assert_passages_removed(documents, suffix_dedup.drop_repeated_passages(documents, 100))
+
+
+def test_common_passages_do_not_meet_in_one_bucket(spark, monkeypatch):
+    """A third of the texts share a passage, and all of them a phrase."""
+    sort, limit = suffix_dedup.repeated_starts, 10_000
+
+    def sort_few(bucket, length):
+        assert sum(map(len, bucket.column("text").to_pylist())) <= 4 * limit
+        return sort(bucket, length)
+
+    monkeypatch.setattr(suffix_dedup, "repeated_starts", sort_few)
+    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", limit)
+    draw = random.Random(8)
+    letters = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passage, phrase = letters(400), letters(90)
+    texts = [letters(120) + (passage if i % 3 == 0 else phrase) + letters(120) for i in range(900)] + ["again and " * 3_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert_passages_removed(rows, suffix_dedup.drop_repeated_passages(rows, 100))
+
+
 def test_edited_benchmark_items_are_found(spark, documents):
     draw = random.Random(2)
     item = [f"w{draw.randint(0, 10_000)}" for _ in range(30)]
