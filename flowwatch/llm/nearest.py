@@ -6,7 +6,9 @@ sample, with a price on full clusters that keeps them balanced. Every vector
 stands in the list of its nearest centroid, and one near a boundary also in
 those of the other centroids about as near. A query walks a graph of centroids
 held in memory, takes the lists whose centroids are not much farther than the
-nearest, and compares itself with all vectors there.
+nearest, and compares itself with all vectors there. If its nearest list holds
+too few vectors for an answer, as that of a small group apart from the rest may,
+the query also reads the next nearest lists until there are enough.
 
 Lists and the queries that read them are cut into blocks of bounded size, so
 neither a large list nor a much-asked one meets in one task. Of equal vectors
@@ -54,6 +56,7 @@ class Centroids:
     def __init__(self, sample: np.ndarray, lists: int, longest: float, seed: int = 3) -> None:
         random = np.random.default_rng(seed)
         self.longest = longest
+        self.held = np.zeros(lists, np.int64)  # vectors that are nearest to each centre
         points = self.lift(sample)
         self.centres = points[random.choice(len(points), lists, replace=False)]
         price = np.zeros(lists)
@@ -78,17 +81,19 @@ class Centroids:
         away = (points**2).sum(axis=1)[:, None] - 2 * points @ self.centres.T + (self.centres**2).sum(axis=1)
         return np.maximum(away, 0)
 
-    def lists_of(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(position, list) pairs: where each vector stands."""
+    def lists_of(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(position, list, whether it is the nearest): where each vector
+        stands."""
         away = np.sqrt(self.squares(self.lift(vectors)))
         order = away.argsort(axis=1)[:, :LIST_COPIES]
         ranked = np.take_along_axis(away, order, axis=1)
         row, col = np.nonzero(ranked <= COPY_RATIO * ranked[:, :1])
-        return row, order[row, col]
+        return row, order[row, col], col == 0
 
-    def lists_for(self, query: np.ndarray) -> np.ndarray:
+    def lists_for(self, query: np.ndarray, least: int) -> np.ndarray:
         """The lists that a query reads: a best-first walk over the graph goes
-        on while it finds centres within the ratio or among the nearest."""
+        on while it finds centres within the ratio or among the nearest. They
+        hold ``least`` vectors together, or all there are."""
         point = np.append(query, 0.0)
         seen = {0}
         found = [(float(np.linalg.norm(self.centres[0] - point)), 0)]
@@ -106,8 +111,13 @@ class Centroids:
                 found.append((d, n))
                 heapq.heappush(ahead, (d, n))
                 (heapq.heappush if len(near) < BEAM else heapq.heappushpop)(near, -d)
-        limit = PROBE_RATIO * min(found)[0]
-        return np.array([n for d, n in found if d <= limit])
+        nearest, at = min(found)
+        if self.held[at] >= least:
+            return np.array([n for d, n in found if d <= PROBE_RATIO * nearest])
+        away = np.linalg.norm(self.centres - point, axis=1)
+        order = away.argsort()
+        enough = min(np.searchsorted(self.held[order].cumsum(), least), len(order) - 1)
+        return np.flatnonzero(away <= PROBE_RATIO * away[order[enough]])
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
@@ -137,10 +147,11 @@ def nearest_in_block(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     return pa.concat_tables(out) if out else pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
 
 
-def _blocks(dealt: DataFrame) -> dict[int, int]:
-    """Blocks that each list needs; there are no more lists than the sample
-    allows."""
-    return {r["list"]: -(-r["count"] // BLOCK) for r in dealt.groupBy("list").count().collect()}
+def _sizes(dealt: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
+    """Blocks that each list needs, and the vectors nearest to it; there are no
+    more lists than the sample allows."""
+    rows = dealt.groupBy("list").agg(F.count("*").alias("n"), F.count_if("nearest").alias("nearest")).collect()
+    return {r["list"]: -(-r["n"] // BLOCK) for r in rows}, {r["list"]: r["nearest"] for r in rows}
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -161,20 +172,23 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
             for batch in batches:
                 for at in range(0, batch.num_rows, 2_000):
                     part = batch.slice(at, 2_000)
-                    row, lists = lists_of(_matrix(part.column("v")))
+                    row, lists, nearest = lists_of(_matrix(part.column("v")))
                     part = part.take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([part.column("id"), part.column("v"), pa.array(lists, pa.int32())], ["id", "v", "list"])
+                    yield pa.RecordBatch.from_arrays([part.column("id"), part.column("v"), pa.array(lists, pa.int32()), pa.array(nearest)], ["id", "v", "list", "nearest"])
 
         return run
 
-    def read_lists(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found = [centroids.lists_for(q) for q in queries]
-        return np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate(found)
+    def read_lists(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = [centroids.lists_for(q, k + 1) for q in queries]  # one may be the query itself
+        lists = np.concatenate(found)
+        return np.repeat(np.arange(len(found)), [len(f) for f in found]), lists, np.zeros(len(lists), bool)
 
-    columns = "id long, v array<double>, list int"
+    columns = "id long, v array<double>, list int, nearest boolean"
     posted = compared.mapInArrow(deal(centroids.lists_of), columns)
+    rows, held = _sizes(posted)
+    centroids.held[list(held)] = list(held.values())
     reading = asked.mapInArrow(deal(read_lists), columns).checkpoint()
-    rows, readers = _blocks(posted), _blocks(reading)
+    readers, _ = _sizes(reading)
 
     def cut(dealt: DataFrame, own: dict[int, int], others: dict[int, int], names: tuple[str, str]) -> DataFrame:
         """Each row goes to one block of its own side and meets all blocks of

@@ -276,3 +276,19 @@ def test_neighbours_match_brute_force(spark):
     assert set(found) == set(range(0, 900, 20)) and hits >= 0.9 * 45 * 20
     assert found[100][:20] == list(range(101, 121))
     assert nearest.nearest_neighbours(table.filter("vec_id >= 900 and vec_id < 920"), F.lit(True)).isEmpty()
+
+
+def test_members_of_small_groups_get_all_their_neighbours(spark, monkeypatch):
+    """Groups of 10 close vectors, far from each other: fewer than an answer."""
+    monkeypatch.setattr(nearest, "LIST_VECTORS", 10)
+    draw = np.random.default_rng(5)
+    vectors = np.repeat(np.eye(40), 10, axis=0) + draw.normal(scale=0.001, size=(400, 40))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest.nearest_neighbours(table, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert set(found) == set(range(0, 400, 20)) and {len(f) for f in found.values()} == {20}
+    assert all(set(f[:9]) == set(range(q + 1, q + 10)) for q, f in found.items())
+    few = nearest.nearest_neighbours(table.filter("vec_id < 15"), F.col("vec_id") == 0)
+    assert few.count() == 14
