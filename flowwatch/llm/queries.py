@@ -9,16 +9,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowwatch.llm.collocations import collocations
 from flowwatch.llm.decontaminate import contaminated
 from flowwatch.llm.line_dedup import drop_page_boilerplate
 from flowwatch.llm.mixture import mix_report
 from flowwatch.llm.nearest import nearest_neighbours
 from flowwatch.llm.quality import score_quality
+from flowwatch.llm.sharding import shard_report
 from flowwatch.llm.simhash import near_duplicates
 from flowwatch.llm.suffix_dedup import drop_repeated_passages
 from flowwatch.llm.token_store import read_tokens, token_digests, write_tokens
 from flowwatch.llm.toxicity import score_toxicity
 from flowwatch.llm.url_filter import judge_urls
+from flowwatch.llm.whitening import whitening_report
 from flowwatch.workspace import checkpoint_root
 
 TOKENIZER = "word_bpe_49k.json"
@@ -85,3 +88,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document and its place there."""
+    return shard_report(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the main directions in which vectors differ."""
+    return whitening_report(_table(spark, data_dir, "embeddings"))
