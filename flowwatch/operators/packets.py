@@ -51,7 +51,7 @@ def reject_reason(protocol: Column | None = None) -> Column:
     proto = protocol if protocol is not None else protocol_name(F.col("protocol"))
     return (
         F.when(F.col("src_ip").isNull(), F.lit("missing_source"))
-        .when(~proto.isin(*KNOWN_PROTOCOLS), F.lit("bad_protocol"))
+        .when(~F.coalesce(proto.isin(*KNOWN_PROTOCOLS), F.lit(False)), F.lit("bad_protocol"))
         .when(F.col("payload_len") < 0, F.lit("bad_length"))
         .when(
             proto.isin("tcp", "udp") & (_bad_port(F.col("src_port")) | _bad_port(F.col("dst_port"))),
@@ -137,7 +137,7 @@ def store_packets(spark: SparkSession, packets: DataFrame, archive: str, quarant
 
 def archive_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     ws = Workspace(spark, data_dir)
-    return ws.table("packet_archive"), ws.table("packet_quarantine")
+    return ws.store("packet_archive"), ws.store("packet_quarantine")
 
 
 def daily_summary(stored: DataFrame) -> DataFrame:

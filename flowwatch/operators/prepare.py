@@ -180,7 +180,7 @@ def validate_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_by_key(
         spark,
         usable.select("conn_id", "event_time", "service", "status", "attack_type", *FEATURES),
-        ws.table("connection_store"),
+        ws.store("connection_store"),
         "conn_id",
     )
     return judged.select(*VALIDATION_COLUMNS)

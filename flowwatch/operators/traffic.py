@@ -121,6 +121,49 @@ def connection_features(clean: DataFrame, port_services: DataFrame, gap_seconds:
     )
 
 
+# Labels and connections meet within spans of so many seconds.
+LABEL_BUCKET_SECONDS = 600
+
+
+def label_connections(conns: DataFrame, flow_labels: DataFrame, bucket_seconds: int = LABEL_BUCKET_SECONDS) -> DataFrame:
+    """(conn_id, start_time, flow_id, attack_type, label) for every connection.
+
+    A label fits if it names the connection's protocol and its two ends, in
+    either order, and the connection starts between the flow's first and last
+    packet. Of several, the one with the smallest flow_id counts; without any,
+    the last three columns are null. Undecided labels never count.
+
+    Ends and time buckets are matched by an equality join, each label standing
+    in every bucket that its flow touches. So two hosts that talk all the time
+    do not meet in one task, and no two rows are compared that lie far apart."""
+    span = bucket_seconds * MICROS_PER_SECOND
+
+    def bucket(time: str) -> Column:
+        return F.floor(F.unix_micros(time) / span)
+
+    def ends(one: Column, other: Column) -> list[Column]:
+        return [F.least(one, other).alias("lo"), F.greatest(one, other).alias("hi")]
+
+    labels = flow_labels.filter(F.col("attack_type").isNotNull()).select(
+        "protocol",
+        *ends(_endpoint("client_ip", "client_port"), _endpoint("server_ip", "server_port")),
+        F.explode(F.sequence(bucket("first_seen"), bucket("last_seen"))).alias("bucket"),
+        "first_seen",
+        "last_seen",
+        F.struct("flow_id", "attack_type").alias("found"),
+    )
+    keyed = conns.select(
+        "conn_id", "start_time", "protocol", *ends(_endpoint("src_ip", "src_port"), _endpoint("dst_ip", "dst_port")), bucket("start_time").alias("bucket")
+    )
+    fits = [keyed[c] == labels[c] for c in ("protocol", "lo", "hi", "bucket")] + [F.col("start_time").between(F.col("first_seen"), F.col("last_seen"))]
+    return (
+        keyed.join(labels, fits, "left")
+        .groupBy("conn_id", "start_time")
+        .agg(F.min("found").alias("found"))
+        .select("conn_id", "start_time", "found.*", F.when(F.col("found.attack_type") == "normal", 0.0).when(F.col("found").isNotNull(), 1.0).alias("label"))
+    )
+
+
 def _with_halo(df: DataFrame, t: str, bucket_micros: int, reach_micros: int) -> DataFrame:
     """Each row in its own time bucket, plus a copy in the next bucket when it
     lies within ``reach`` of that bucket's start. The copies come from one

@@ -13,7 +13,7 @@ def captures_to_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decodes every capture file, in parallel and each file whole, into
     packet-header rows; writes them as a table and as headed CSV, and lists
     files of another format with the reason they were skipped."""
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir, "captures")
     captures = read_table(spark, data_dir, "captures")
     path = ws.table("capture_packets")
     cp.captures_to_packets(captures).write.mode("overwrite").parquet(path)

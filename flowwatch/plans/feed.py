@@ -46,7 +46,7 @@ def ingest_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     """Parses the archived lines once and writes the typed records and the
     quarantine as tables side by side; returns both, read back. The tables
     are written once per input folder, so a second caller only reads them."""
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir, "feed_lines")
     records_path, quarantine_path = ws.table("feed_records"), ws.table("feed_quarantine")
     if not (ws.exists(records_path + "/_SUCCESS") and ws.exists(quarantine_path + "/_SUCCESS")):
         parsed = _parsed(spark, data_dir).persist()
@@ -110,7 +110,7 @@ def batch_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         live_records(spark, data_dir),
         keep=["conn_id", "event_time", "service", "status"],
     )
-    path = Workspace(spark, data_dir).table("feed_scored")
+    path = Workspace(spark, data_dir, "feed_lines", "connections").table("feed_scored")
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

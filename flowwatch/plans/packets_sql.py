@@ -15,7 +15,7 @@ judged AS (
 reasons AS (
     SELECT *, CASE
         WHEN src_ip IS NULL THEN 'missing_source'
-        WHEN proto NOT IN ('tcp', 'udp', 'icmp') THEN 'bad_protocol'
+        WHEN proto IS NULL OR proto NOT IN ('tcp', 'udp', 'icmp') THEN 'bad_protocol'
         WHEN payload_len < 0 THEN 'bad_length'
         WHEN proto IN ('tcp', 'udp') AND (src_port IS NULL OR dst_port IS NULL OR src_port = 0
              OR dst_port = 0 OR src_port > 65535 OR dst_port > 65535) THEN 'bad_port'
@@ -143,6 +143,22 @@ conns AS (
 
 CONNECTION_FEATURES_SQL = f"WITH {CONNECTIONS_CTE}\nSELECT * FROM conns"
 
+# The label with the smallest flow_id whose ends and time range fit a connection.
+LABELLED_PACKET_CONNECTIONS_SQL = f"""WITH {CONNECTIONS_CTE},
+fits AS (
+    SELECT c.conn_id, min(l.flow_id) AS flow_id
+    FROM conns c JOIN flow_labels l ON l.protocol = c.protocol AND l.attack_type IS NOT NULL
+     AND c.start_time BETWEEN l.first_seen AND l.last_seen
+     AND ((l.client_ip = c.src_ip AND coalesce(l.client_port, 0) = c.src_port
+           AND l.server_ip = c.dst_ip AND coalesce(l.server_port, 0) = c.dst_port)
+       OR (l.client_ip = c.dst_ip AND coalesce(l.client_port, 0) = c.dst_port
+           AND l.server_ip = c.src_ip AND coalesce(l.server_port, 0) = c.src_port))
+    GROUP BY c.conn_id
+)
+SELECT c.conn_id, c.start_time, f.flow_id, l.attack_type,
+       CASE WHEN l.attack_type = 'normal' THEN 0.0 WHEN l.attack_type IS NOT NULL THEN 1.0 END::DOUBLE AS label
+FROM conns c LEFT JOIN fits f USING (conn_id) LEFT JOIN flow_labels l USING (flow_id)"""
+
 TIME_TRAFFIC_CTE = f"""{CONNECTIONS_CTE},
 timed AS (
     SELECT *, epoch_us(start_time) AS t, CASE WHEN flag = 'S0' THEN 1 ELSE 0 END AS s0,

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("connections", "packets", "feed_lines", "captures", "port_services", "events")
+TABLES = ("connections", "packets", "feed_lines", "captures", "port_services", "flow_labels", "events")
 
 
 def duck(sql: str, data_dir: str) -> list[tuple]:

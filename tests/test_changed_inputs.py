@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from flowwatch.operators import detect, features, models, packets
 from flowwatch.operators import prepare
 from flowwatch.plans import connections, detection
+from flowwatch.plans import packets as packet_jobs
 from flowwatch.schema import FEATURES
 from flowwatch.sources import captures, feed
 from flowwatch.sources.tables import read_table
+from flowwatch.workspace import Workspace
 
 
 def test_saved_tables_follow_their_input(spark, sf0001, scratch):
@@ -37,6 +39,28 @@ def test_late_packets_join_their_day(spark, sf0001, scratch):
     assert spark.read.parquet(quarantine).count() == packets.packet_rejects(rows).count()
 
 
+def test_a_second_load_adds_to_the_archive(spark, sf0001, scratch):
+    """The job's archive and store keep what earlier loads brought."""
+    rows = read_table(spark, sf0001, "packets")
+    for part in (0, 1):
+        rows.filter(F.col("packet_id") % 2 == part).write.mode("overwrite").parquet(f"{scratch}/packets.parquet")
+        days = packet_jobs.packet_store_job(spark, scratch)
+    assert days.agg(F.sum("packets")).first()[0] == packets.clean_packets(rows).count()
+
+
+def test_only_changed_inputs_renew_results(spark, sf0001, scratch):
+    for name in ("connections", "feed_lines"):
+        read_table(spark, sf0001, name).limit(5).write.parquet(f"{scratch}/{name}.parquet")
+    one, feed_one = Workspace(spark, scratch), Workspace(spark, scratch, "feed_lines")
+    read_table(spark, sf0001, "feed_lines").limit(5).write.mode("append").parquet(f"{scratch}/feed_lines.parquet")
+    assert Workspace(spark, scratch).root == one.root and Workspace(spark, scratch, "feed_lines").root != feed_one.root
+
+
+def test_packets_without_a_protocol_are_set_aside(spark, sf0001):
+    rows = read_table(spark, sf0001, "packets").filter("src_ip is not null").limit(3).withColumn("protocol", F.lit(None).cast("string"))
+    assert {r.reason for r in packets.packet_rejects(rows).collect()} == {"bad_protocol"} and packets.clean_packets(rows).isEmpty()
+
+
 @pytest.mark.parametrize("name", ["decision_tree", "random_forest", "gradient_boosted_trees"])
 def test_training_layout_follows_the_rows_only(spark, sf0001, name):
     prepared = prepare.prepared_table(spark, sf0001)

@@ -24,6 +24,7 @@ CASES = [
     (pj.host_traffic_features, sql.HOST_TRAFFIC_FEATURES_SQL),
     (pj.packet_connection_job, sql.PACKET_CONNECTION_JOB_SQL),
     (pj.scan_suspects, sql.SCAN_SUSPECTS_SQL),
+    (pj.labelled_packet_connections, sql.LABELLED_PACKET_CONNECTIONS_SQL),
 ]
 
 
