@@ -98,8 +98,8 @@ def test_trailing_carriage_return_spoils_a_number(spark):
 
 def test_short_capture_file_is_cut():
     content = struct.pack(">I", 0xA1B2C3D4) + b"\x00\x02"
-    audit, rows = captures.decode_file(1, content)
-    assert (audit["big_endian"], audit["cut"], audit["records"], rows) == (True, True, 0, [])
+    audit, rows = captures.decode_file(content)
+    assert (audit["big_endian"], audit["cut"], audit["records"], rows.to_pylist()) == (True, True, 0, [])
 
 
 def test_withheld_types_stay_out_of_outlier_training(spark, sf0001, monkeypatch):
