@@ -10,7 +10,7 @@ from pyspark.ml.feature import ImputerModel, MinMaxScalerModel, StandardScalerMo
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.clustering import KMeansModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwatch.operators import detect as dt
@@ -41,6 +41,12 @@ def fitted_imputer(spark: SparkSession, data_dir: str, strategy: str = "mean") -
     )
 
 
+def saved_fill_values(spark: SparkSession, data_dir: str) -> list[float | None]:
+    """The mean fill value of each feature, in order; null for a feature that
+    never had a value."""
+    return ft.fill_values(fitted_imputer(spark, data_dir))
+
+
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fill value per feature, with missing counts."""
     return ft.fill_value_report(fitted_imputer(spark, data_dir, "mean"), _labelled(spark, data_dir))
@@ -200,7 +206,9 @@ def outlier_detector(spark: SparkSession, data_dir: str, exclude=()):
         RandomForestClassificationModel,
     )
     model.setLeafCol("leaf_vec")
-    sizes = normal.groupBy("service").agg(F.count(F.lit(1)).alias("n_s"))
+    sizes = _write_once(
+        spark, ws.table(f"{part}_sizes"), lambda: normal.groupBy("service").agg(F.count(F.lit(1)).alias("n_s"))
+    )
     counts = _write_once(
         spark, ws.table(f"{part}_leaf_pairs"), lambda: dt.proximity_counts(model, normal, FOREST_TREES)
     )
@@ -252,6 +260,20 @@ def _misuse_model(spark: SparkSession, data_dir: str, name: str, exclude=()) ->
     )
 
 
+def live_hybrid(spark: SparkSession, data_dir: str):
+    """Hybrid detection for live records, with the saved models: known attacks are
+    named, and what looks normal goes to the outlier detector."""
+    misuse = _misuse_model(spark, data_dir, "misuse_forest")
+    detect = outlier_detector(spark, data_dir)
+
+    def judge(records: DataFrame) -> DataFrame:
+        typed = dt.misuse_predictions(misuse, records).select(*LIVE_COLUMNS, "filled", "predicted_type")
+        outliers = detect(records.select("conn_id", "service", "features")).select("conn_id", "is_outlier")
+        return typed.join(outliers, "conn_id").select(*LIVE_COLUMNS, "filled", *_verdict())
+
+    return judge
+
+
 def misuse_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known attack type each held-out record matches, with confidence."""
     model = _misuse_model(spark, data_dir, "misuse_forest")
@@ -269,13 +291,15 @@ def hybrid_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     test = md.test_rows(pr.prepared_table(spark, data_dir))
     typed = dt.misuse_predictions(model, test).select("conn_id", "attack_type", "predicted_type")
     outliers = outlier_scores(spark, data_dir, exclude=WITHHELD_TYPES).select("conn_id", "is_outlier")
+    return typed.join(outliers, "conn_id", "left").select("conn_id", "attack_type", *_verdict())
+
+
+def _verdict() -> list[Column]:
+    """verdict and predicted_type, from the misuse model's type and the outlier
+    detector's flag."""
     known = F.col("predicted_type") != "normal"
-    return typed.join(outliers, "conn_id", "left").select(
-        "conn_id",
-        "attack_type",
-        F.when(known, F.lit("known_attack"))
-        .when(F.coalesce(F.col("is_outlier"), F.lit(True)), F.lit("novel"))
-        .otherwise(F.lit("normal"))
-        .alias("verdict"),
+    novel = F.coalesce(F.col("is_outlier"), F.lit(True))
+    return [
+        F.when(known, "known_attack").when(novel, "novel").otherwise("normal").alias("verdict"),
         F.when(known, F.col("predicted_type")).alias("predicted_type"),
-    )
+    ]

@@ -28,6 +28,7 @@ SIGNED_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"
 
+FILLED_COLUMNS = ["file_name", "line_no", "conn_id", "event_time", "service", "status", "features", "filled"]
 INGEST_COLUMNS = ["file_name", "line_no", "arrived_at", "conn_id", "event_time", "service", "status", "features"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "reason", "line"]
 
@@ -83,13 +84,17 @@ _NUMBER = "([0-9]+\\.?[0-9]*|\\.[0-9]+)"
 FEATURE_CELLS_PATTERN = f"^{_NUMBER}(,{_NUMBER}){{{_N_FEATURES - 1}}}\\z"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, fill_values: list[float | None] | None = None) -> DataFrame:
     """Judges and types every line of (file_name, arrived_at, line_no, line,
     text, fields, layout) rows. Adds ``is_header``, ``reason`` (null for a
     valid data line and for the header) and the typed record columns.
 
     Cells are picked by the layout's positions with plain array lookups on
-    the line's already split fields."""
+    the line's already split fields.
+
+    With ``fill_values``, one for each feature, a feature cell that is no plain
+    decimal counts as missing and gets its feature's value, and ``filled`` says
+    how many did. Only lines that have such a cell are looked at cell by cell."""
     df = lines.withColumn("is_header", F.col("line_no") == 1)
     fields = F.col("fields")
     positions = F.col("layout.positions")
@@ -110,8 +115,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.size(fields) != F.col("layout.width"), F.lit("field_count"))
         .when(~F.coalesce(conn_id.rlike(ID_PATTERN), F.lit(False)), F.lit("bad_id"))
         .when(~F.coalesce(event_time.rlike(TIME_PATTERN), F.lit(False)), F.lit("bad_time"))
-        .when(~numbers_ok, F.lit("bad_number"))
     )
+    features, filled = F.array(*[v.try_cast("double") for v in values]), []
+    if fill_values is None:
+        reason = reason.when(~numbers_ok, F.lit("bad_number"))
+    else:
+        def readable(cell: Column) -> Column:
+            return F.coalesce(cell.rlike(DECIMAL_PATTERN), F.lit(False))
+
+        defaults = F.array(*[F.lit(v).cast("double") for v in fill_values])
+        repaired = F.zip_with(F.array(*values), defaults, lambda cell, value: F.when(readable(cell), cell.try_cast("double")).otherwise(value))
+        missing = F.size(F.filter(F.array(*values), lambda cell: ~readable(cell)))
+        features = F.when(numbers_ok, features).otherwise(repaired)
+        filled = [F.when(numbers_ok, 0).otherwise(missing).alias("filled")]
     df = df.withColumn("reason", reason)
     valid = F.col("reason").isNull() & ~F.col("is_header")
     return df.select(
@@ -128,7 +144,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.when(valid, F.try_to_timestamp(event_time, F.lit(TIME_FORMAT))).alias("event_time"),
         F.when(valid, service).alias("service"),
         F.when(valid & status.isin(*CLASS_NAMES), status).alias("status"),
-        F.when(valid, F.array(*[v.try_cast("double") for v in values])).alias("features"),
+        F.when(valid, features).alias("features"),
+        *filled,
     )
 
 
@@ -137,6 +154,11 @@ def ingested_records(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNull() & ~F.col("is_header")).select(*INGEST_COLUMNS)
 
 
+def filled_records(parsed: DataFrame) -> DataFrame:
+    """The valid lines of a parse with fill values; copies stay."""
+    return parsed.filter(F.col("reason").isNull() & ~F.col("is_header")).select(*FILLED_COLUMNS)
+
+
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """Every rejected data line with its reason."""
     return parsed.filter(F.col("reason").isNotNull()).select(

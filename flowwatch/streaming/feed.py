@@ -81,8 +81,8 @@ def landed_lines(
     )
 
 
-def parsed_stream(spark: SparkSession, landing_dir: str, names_relative_to: str, files_per_trigger=1) -> DataFrame:
-    return fd.parse_lines(landed_lines(spark, landing_dir, names_relative_to, files_per_trigger))
+def parsed_stream(spark: SparkSession, landing_dir: str, names_relative_to: str, files_per_trigger=1, fill_values=None) -> DataFrame:
+    return fd.parse_lines(landed_lines(spark, landing_dir, names_relative_to, files_per_trigger), fill_values)
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
@@ -125,16 +125,18 @@ def _start(
     checkpoint: str,
     available_now: bool,
     state_partitions: int | None = None,
+    chained: bool = False,
 ) -> StreamingQuery:
     """Starts a checkpointed query. One watermark governs both late-row
     filtering and state eviction, so a record is judged against the
     watermark of the files before it even when files queue up; the number
     of state partitions, fixed for the life of the checkpoint, can be sized
-    to the stream."""
+    to the stream. A query with ``chained`` stateful steps judges late rows by
+    the watermark before that, since rows must pass all steps before it moves."""
     w = df_writer.option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
-    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": str(chained).lower()}
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     spark = df_writer._spark if hasattr(df_writer, "_spark") else SparkSession.getActiveSession()
@@ -152,19 +154,22 @@ def start_ingest(
     files_per_trigger: int | None = 1,
     available_now: bool = True,
     state_partitions: int | None = None,
+    fill_values: list[float | None] | None = None,
 ) -> StreamingQuery:
     """Typed records to one table and rejected lines, with their reason, to a
-    quarantine beside it; every line lands in exactly one of the two."""
+    quarantine beside it; every line lands in exactly one of the two. With
+    ``fill_values``, a spoiled feature value is filled and spoils no line."""
+    accepted = fd.ingested_records if fill_values is None else fd.filled_records
 
     def write(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            fd.ingested_records(df).write.mode("overwrite").parquet(f"{records_path}/batch={batch_id}")
+            accepted(df).write.mode("overwrite").parquet(f"{records_path}/batch={batch_id}")
             fd.quarantined_lines(df).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         finally:
             df.unpersist()
 
-    parsed = parsed_stream(spark, landing_dir, names_relative_to, files_per_trigger)
+    parsed = parsed_stream(spark, landing_dir, names_relative_to, files_per_trigger, fill_values)
     return _start(parsed.writeStream.foreachBatch(write), checkpoint, available_now, state_partitions)
 
 
@@ -209,6 +214,46 @@ def start_live_detection(
     return _start(records.dropDuplicates(["conn_id"]).writeStream.foreachBatch(write), checkpoint, available_now, state_partitions)
 
 
+def start_hybrid_detection(
+    spark: SparkSession,
+    judge,
+    fill_values: list[float | None],
+    landing_dir: str,
+    names_relative_to: str,
+    output_path: str,
+    checkpoint: str,
+    files_per_trigger: int | None = 1,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Gives each live connection one verdict and raises an alert for each that is
+    not normal. ``judge`` turns records into verdicts.
+
+    A micro-batch writes three tables below ``output_path``: ``verdicts``,
+    ``alerts`` and ``quarantine``, the last for lines that cannot become records.
+    Alerts are taken from the verdicts as written. Each table's part is named by
+    the batch and replaced as a whole, so a batch that failed between two writes
+    leaves nothing lost or repeated once it has run again. Which connections have
+    been judged is kept in the checkpointed state; copies of a connection are
+    identical lines, so it does not matter which one of a batch is taken."""
+    parsed = parsed_stream(spark, landing_dir, names_relative_to, files_per_trigger, fill_values).filter(~F.col("is_header"))
+    line = F.concat_ws(":", "line_no", "file_name")  # no connection's id has a colon
+    once = parsed.withColumn("subject", F.when(F.col("reason").isNull(), F.col("conn_id").cast("string")).otherwise(line)).dropDuplicates(["subject"])
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        part = f"batch={batch_id}"
+        try:
+            judge(fd.filled_records(df)).write.mode("overwrite").parquet(f"{output_path}/verdicts/{part}")
+            verdicts = df.sparkSession.read.parquet(f"{output_path}/verdicts/{part}")
+            verdicts.filter("verdict <> 'normal'").write.mode("overwrite").parquet(f"{output_path}/alerts/{part}")
+            fd.quarantined_lines(df).write.mode("overwrite").parquet(f"{output_path}/quarantine/{part}")
+        finally:
+            df.unpersist()
+
+    return _start(once.writeStream.foreachBatch(write), checkpoint, available_now, state_partitions)
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """A table written batch by batch, without its batch column."""
     return spark.read.parquet(path).drop("batch")
