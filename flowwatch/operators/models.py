@@ -22,7 +22,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowwatch.schema import SEED
@@ -174,6 +174,22 @@ def trained_models(spark: SparkSession, data_dir: str, names, prepared: DataFram
             train.unpersist()
 
 
+def split_weights(nodes: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """(feature, position, importance, importance_rank) from a saved forest's
+    nodes. A split weighs its Gini decrease times the training rows that reach it;
+    each tree's weights count as shares, and all trees' shares sum to 1."""
+    node = nodes.select("treeID", "nodeData.*").filter("leftChild >= 0")
+    rows = F.aggregate("impurityStats", F.lit(0.0), lambda total, n: total + n)
+    weights = node.groupBy("treeID", F.col("split.featureIndex").alias("at")).agg(F.sum(F.col("gain") * rows).alias("weight"))
+    in_tree = F.sum("weight").over(Window.partitionBy("treeID"))
+    shares = weights.withColumn("share", F.try_divide("weight", in_tree)).groupBy("at").agg(F.sum("share").alias("share"))
+    features = nodes.sparkSession.createDataFrame(list(enumerate(names)), "at int, feature string")
+    # One row per feature, so these windows stay small.
+    every = features.join(shares, "at", "left").withColumn("importance", F.coalesce(F.try_divide("share", F.sum("share").over(Window.partitionBy())), F.lit(0.0)))
+    rank = F.row_number().over(Window.orderBy(F.desc("importance"), "at"))
+    return every.select("feature", (F.col("at") + 1).alias("position"), "importance", rank.alias("importance_rank"))
+
+
 def score(model, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Scores rows carrying a ``features`` array: prediction and the
     probability of anomaly (class 1)."""

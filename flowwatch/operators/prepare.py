@@ -174,7 +174,7 @@ def validate_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
         "overwrite"
     ).parquet(ws.table("validation/quarantine"))
     csv_export(
-        usable.select(*[F.col(c).cast("double").alias(c) for c in FEATURES], "status"),
+        usable.select(*[F.col(c).cast("double" if c.endswith("_rate") else "bigint").alias(c) for c in FEATURES], "status"),
         ws.path("exports", "training_csv"),
     )
     merge_by_key(

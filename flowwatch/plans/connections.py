@@ -17,7 +17,8 @@ from flowwatch.functions.columns import safe_ratio
 from flowwatch.operators import evaluate as ev
 from flowwatch.operators import models as md
 from flowwatch.operators import prepare as pr
-from flowwatch.sources.tables import read_table
+from flowwatch.schema import FEATURES
+from flowwatch.sources.tables import csv_profile, csv_scan, read_table, with_profile_types
 from flowwatch.workspace import Workspace
 
 # The classifiers of the batch comparison, in report order.
@@ -59,11 +60,9 @@ def training_set_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.validate_training_set(spark, data_dir)
 
 
-def training_csv_schema():
+def export_schema():
     from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-    from flowwatch.schema import FEATURES
-
     return StructType([StructField(c, DoubleType()) for c in FEATURES] + [StructField("status", StringType())])
 
 
@@ -71,13 +70,32 @@ def training_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads back the headed CSV export of usable records (38 features, then
     status) with a fixed schema; a file whose header names other columns, or
     the same ones in another order, fails instead of binding by position."""
-    from flowwatch.sources.tables import csv_scan
+    return csv_scan(spark, _training_export(spark, data_dir), export_schema())
+
 
+def _training_export(spark: SparkSession, data_dir: str) -> str:
     ws = Workspace(spark, data_dir)
     export = ws.path("exports", "training_csv")
     if not ws.exists(export + "/_SUCCESS"):
         pr.validate_training_set(spark, data_dir)
-    return csv_scan(spark, export, training_csv_schema())
+    return export
+
+
+def training_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the cells of the CSV export of usable records are: each column's type,
+    rows and distinct values, found without a given schema."""
+    return csv_profile(_exported_cells(spark, data_dir))
+
+
+def inferred_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV export with the types found in its cells."""
+    cells = _exported_cells(spark, data_dir)
+    return with_profile_types(cells, csv_profile(cells))
+
+
+def _exported_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    export = _training_export(spark, data_dir)
+    return spark.read.option("header", True).csv(export)
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +161,12 @@ def gradient_boosted_trees_model(spark: SparkSession, data_dir: str) -> DataFram
     return _scored_test(spark, data_dir, "gradient_boosted_trees")
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the saved forest relies on each feature, from its trees' splits."""
+    md.trained_model(spark, data_dir, "random_forest", pr.prepared_table(spark, data_dir))
+    return md.split_weights(spark.read.parquet(Workspace(spark, data_dir).model("random_forest") + "/data"), FEATURES)
+
+
 def _score_all(spark: SparkSession, data_dir: str, names) -> DataFrame:
     """Scores the test rows with several saved models in one scan: each
     model writes its own prediction column, then the rows are unpivoted to

@@ -115,6 +115,49 @@ def batch_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+FOREST_VERSIONS = ("current", "refreshed")
+
+
+def model_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits a forest on the training records and the labelled live records
+    together, and chooses it over the current one only if it is right on more
+    held-out rows of both. It is saved as a version of its own, the current one
+    stays, and ``chosen_forest`` gives later jobs the one chosen."""
+    ws = Workspace(spark, data_dir, "feed_lines", "connections")
+    live = live_records(spark, data_dir).filter(F.col("status").isNotNull()).withColumns({"label": label_of(F.col("status")), "split": pr.split_of("conn_id")})
+    columns = ["conn_id", "features", "label", "split"]
+    records = pr.prepared_table(spark, data_dir).select(*columns, F.lit("records").alias("test_set"))
+    path = ws.table("refresh_rows")
+    records.union(live.select(*columns, F.lit("live"))).write.mode("overwrite").partitionBy("split").parquet(path)
+    rows = spark.read.parquet(path)
+    refreshed = md.fit_or_load(spark, ws.model("random_forest_refreshed"), lambda: md.random_forest().fit(md.training_rows(rows)), md.model_class_of("random_forest"))
+    models = dict(zip(FOREST_VERSIONS, (saved_forest(spark, data_dir), refreshed)))
+    right = {
+        name: {r["test_set"]: r for r in md.score(m, md.test_rows(rows), keep=["test_set", "label"]).groupBy("test_set").agg(F.count("*").alias("n"), F.count_if(F.col("prediction") == F.col("label")).alias("correct")).collect()}
+        for name, m in models.items()
+    }
+    total = {name: sum(r["correct"] for r in found.values()) for name, found in right.items()}
+    chosen = max(FOREST_VERSIONS, key=total.get)  # the first of equals
+    report = []
+    for name, found in right.items():
+        for test_set in ("records", "live"):
+            n, correct = (found[test_set]["n"], found[test_set]["correct"]) if test_set in found else (0, 0)
+            report.append((name, test_set, n, correct, correct / n if n else None, name == chosen))
+    result = spark.createDataFrame(report, "model string, test_set string, test_rows long, correct long, accuracy double, chosen boolean")
+    result.coalesce(1).write.mode("overwrite").parquet(ws.table("forest_choice"))
+    return result
+
+
+def chosen_forest(spark: SparkSession, data_dir: str):
+    """The forest that the last refresh over these tables chose; the current one
+    if there was none."""
+    ws = Workspace(spark, data_dir, "feed_lines", "connections")
+    choice = ws.table("forest_choice")
+    if ws.exists(choice + "/_SUCCESS") and not spark.read.parquet(choice).filter("chosen and model = 'refreshed'").isEmpty():
+        return md.model_class_of("random_forest").load(ws.model("random_forest_refreshed"))
+    return saved_forest(spark, data_dir)
+
+
 def live_accuracy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily accuracy of the saved forest on live records with ground truth."""
     scored = md.score(

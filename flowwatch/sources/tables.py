@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowwatch.workspace import path_exists
@@ -27,6 +28,33 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.option("enforceSchema", False).schema(schema).csv(path)
 
 
+def csv_profile(cells: DataFrame) -> DataFrame:
+    """(position, column, type, records, distinct_values) of each column of a
+    table of texts, as read from headed CSV without types.
+
+    A column is ``int`` if all its cells are whole numbers within 32 bits, else
+    ``bigint`` within 64 bits, else ``double`` if all are numbers, else ``string``;
+    without rows, every column is. Equal cells are merged where they are read."""
+    names = cells.columns
+    single = cells.select(F.posexplode(F.array(*[F.col(f"`{c}`").cast("string") for c in names])).alias("at", "cell"))
+    whole = F.col("cell").rlike(r"^[+-]?[0-9]+\z")
+    found = single.groupBy("at", "cell").agg(F.count("*").alias("n")).groupBy("at").agg(
+        F.sum("n").alias("records"),
+        F.count("cell").alias("distinct_values"),
+        *[F.every(F.coalesce(whole & F.col("cell").try_cast(t).isNotNull(), F.lit(False))).alias(t) for t in ("int", "bigint")],
+        F.every(F.col("cell").try_cast("double").isNotNull()).alias("double"),
+    )
+    kind = F.when(F.col("int"), "int").when(F.col("bigint"), "bigint").when(F.col("double"), "double").otherwise("string")
+    columns = cells.sparkSession.createDataFrame(list(enumerate(names)), "at int, column string")
+    counts = [F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("records", "distinct_values")]
+    return columns.join(found, "at", "left").select((F.col("at") + 1).alias("position"), "column", kind.alias("type"), *counts)
+
+
+def with_profile_types(cells: DataFrame, profile: DataFrame) -> DataFrame:
+    """``cells`` with the types that ``csv_profile`` found."""
+    return cells.select(*[F.col(f"`{r['column']}`").cast(r["type"]).alias(r["column"]) for r in profile.orderBy("position").collect()])
+
+
 def csv_export(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Writes headed CSV files, one per partition, in parallel."""
     df.write.mode(mode).option("header", True).csv(path)
