@@ -6,10 +6,12 @@ FM-index over word numbers (Lam et al., 2009) extends the intervals of all
 phrases by one word, to the left or to the right, and gives each longer phrase
 with its count. Counts are summed over all indexes.
 
-A phrase is frequent only if its parts are, so words are counted first, then
-pairs of frequent words, then longer phrases of frequent pairs. What is frequent
-reaches the tasks as a bitmap of fixed size, in which two phrases may share a bit.
-A shared bit lets rare phrases be counted too, but never hides a frequent one.
+A phrase is frequent only if its parts are. So phrases of up to two words are
+counted first, then those of three whose pairs are frequent, and at last all that
+have frequent parts only. The first two counts go by a hash, which takes little
+room; what is frequent by its hash reaches the tasks as a bitmap of fixed size. Two
+phrases may share a hash or a bit: then a rare one is counted to the end, but a
+frequent one is never missed. The last count goes by the phrases themselves.
 
 Everything is counted per language; a document without one is in ``und``. Null
 and empty texts have no words. Rows that repeat count each time.
@@ -17,7 +19,8 @@ and empty texts have no words. Rows that repeat count each time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -26,7 +29,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from flowwatch.llm.batches import joined_by_size
 
@@ -34,7 +36,7 @@ LONGEST = 5
 LEAST = 100  # occurrences of a frequent phrase
 BEST = 2_000  # phrases of each language in the report
 UNKNOWN = "und"
-SHARD_BYTES = 12_000_000  # of text in one index
+SHARD_BYTES = 8_000_000  # of text in one index
 FILTER_BITS = 1 << 26
 ROWS_AT_ONCE = 50_000
 
@@ -44,6 +46,7 @@ KINDS[list(b" \t")] = 1
 KINDS[list(b".,;:!?\n\v\f\r")] = 2
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
+ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -58,9 +61,20 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """Spark's ``xxhash64(lang, word)`` of each distinct word."""
-        seeds = {lang: xxh64_intdigest(lang, 42) for lang in pc.unique(self.langs).to_pylist()}
-        return np.fromiter((xxh64_intdigest(w, seeds[lang]) for lang, w in zip(self.langs.to_pylist(), self.texts.to_pylist())), np.uint64, len(self.texts))
+        """A hash of each distinct word and its language."""
+        sizes = pc.binary_length(self.texts).to_numpy()
+        ends = np.cumsum(sizes)
+        letters = np.frombuffer(b"".join(self.texts.to_pylist()), np.uint8).astype(np.uint64) + np.uint64(1)
+        at = np.arange(len(letters)) - np.repeat(ends - sizes, sizes)
+        weights = np.multiply.accumulate(np.full(int(sizes.max(initial=0)), ODD))
+        langs = self.langs.dictionary_encode()
+        seeds = np.array([zlib.crc32(lang.encode()) for lang in langs.dictionary.to_pylist()], np.uint64)
+        return np.add.reduceat(_mixed(letters) * weights[at], ends - sizes) + _mixed(seeds)[langs.indices.to_numpy()]
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    numbers = (numbers ^ (numbers >> np.uint64(31))) * ODD
+    return numbers ^ (numbers >> np.uint64(29))
 
 
 def split_words(texts: pa.Array, langs: pa.Array) -> Words:
@@ -89,18 +103,25 @@ def split_words(texts: pa.Array, langs: pa.Array) -> Words:
     return Words(number[key], piece, langs.dictionary.take(pa.array(lang)), words.dictionary.take(pa.array(word)))
 
 
-def separated(words: Words, known: np.ndarray, joined: np.ndarray) -> np.ndarray:
-    """Word numbers from 1 on, with a 0 wherever a phrase cannot go on: between
-    words that are not ``joined`` to the next, and for words not ``known``."""
-    joined = joined & known[:-1] & known[1:]
-    cut = np.concatenate([[True], ~joined])  # before each word
-    kept = known & ~(cut & np.append(cut[1:], True))  # a word on its own begins no phrase
+def separated(ids: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    """Word numbers from 1 on, with a 0 before each word that is not ``joined``
+    to the last one, and at the end."""
+    cut = np.append(True, ~joined)
+    kept = ~(cut & np.append(cut[1:], True))  # a word on its own begins no phrase
     cut = cut[kept]
-    text = np.zeros(int(kept.sum() + cut.sum()) + 1, np.int64)
-    text[np.cumsum(1 + cut) - 1] = words.ids[kept] + 1
+    text = np.zeros(len(cut) + int(cut.sum()) + 1, np.int64)
+    text[np.cumsum(1 + cut) - 1] = ids[kept] + 1
     return text
 
 
+def _sorted(keys: np.ndarray, stable: bool = True) -> np.ndarray:
+    """The order of ``keys``. Where there is room for their places, sorting both
+    is faster than a stable sort."""
+    if stable and int(keys.max(initial=0)) < (1 << 62) // max(1, len(keys)):
+        return np.argsort(keys * len(keys) + np.arange(len(keys)))
+    return np.argsort(keys, kind="stable" if stable else None)
+
+
 class Side:
     """The Burrows-Wheeler transform of a text of numbers. Places are sorted by
     the ``depth`` numbers that follow, which is enough for phrases that long."""
@@ -114,14 +135,14 @@ class Side:
             key = np.zeros(size, np.int64)
             for i in range(max(0, end - at_once), end):
                 key = (key << bits) | padded[i : i + size]
-            order = order[np.argsort(key[order], kind="stable")]
+            order = order[_sorted(key[order], end < depth)]
         self.before = text[order - 1]
 
     @cached_property
     def step(self) -> np.ndarray:
         """The row of the place before each row's."""
         step = np.empty(len(self.before), np.int64)
-        step[np.argsort(self.before, kind="stable")] = np.arange(len(step))
+        step[_sorted(self.before)] = np.arange(len(step))
         return step
 
 
@@ -135,14 +156,25 @@ class Phrases:
     start: list[np.ndarray]
     count: np.ndarray
 
+    def where(self, kept: np.ndarray) -> Phrases:
+        return Phrases(self.words[kept], [s[kept] for s in self.start], self.count[kept])
+
 
 class WordIndex:
     """A bidirectional FM-index over word numbers; 0 parts the pieces."""
 
     def __init__(self, text: np.ndarray, depth: int = LONGEST) -> None:
-        self.sides = (Side(text, depth), Side(text[::-1], depth))
+        self.text, self.depth = text, depth
         self.counts = np.bincount(text)
 
+    @cached_property
+    def leftward(self) -> Side:
+        return Side(self.text, self.depth)
+
+    @cached_property
+    def rightward(self) -> Side:
+        return Side(self.text[::-1], self.depth)
+
     def single(self) -> Phrases:
         found = np.flatnonzero(self.counts[1:]) + 1
         start = (np.cumsum(self.counts) - self.counts)[found]
@@ -150,103 +182,124 @@ class WordIndex:
 
     def extended(self, phrases: Phrases, right: bool) -> Phrases:
         """All phrases that have one word more, on the given side."""
-        side, near, far = self.sides[right], int(right), int(not right)
+        side, near, far = self.rightward if right else self.leftward, int(right), int(not right)
         begin = np.cumsum(phrases.count) - phrases.count
         owner = np.repeat(np.arange(len(begin)), phrases.count)
         row = np.arange(len(owner)) + (phrases.start[near] - begin)[owner]
         word = side.before[row]
-        order = np.argsort(owner * len(self.counts) + word, kind="stable")
+        order = _sorted(owner * len(self.counts) + word)
         owner, word, row = owner[order], word[order], row[order]
         new = np.flatnonzero(np.concatenate([[True], (np.diff(owner) != 0) | (np.diff(word) != 0)])) if len(row) else row
         count = np.diff(np.append(new, len(row)))
         inside = word[new] > 0
         new, count = new[inside], count[inside]
-        start = [np.empty(0, np.int64)] * 2
-        start[near] = side.step[row[new]]
-        start[far] = phrases.start[far][owner[new]] + new - begin[owner[new]]
+        start = []
+        if phrases.words.shape[1] + 1 < self.depth:  # else it cannot be extended
+            start = [side.step[row[new]], phrases.start[far][owner[new]] + new - begin[owner[new]]][:: -1 if right else 1]
         parts = [phrases.words[owner[new]], word[new][:, None]]
         return Phrases(np.hstack(parts if right else parts[::-1]), start, count)
 
 
-def _slots(*hashes: np.ndarray) -> np.ndarray:
-    """The bits of words or pairs of words in a bitmap, as ``_slot`` has them."""
-    mixed = hashes[0] if len(hashes) == 1 else (hashes[0] >> np.uint64(1)) ^ hashes[1]
-    return (mixed & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+class Filter:
+    """Which phrases may be frequent: a bitmap over the last bits of hashes."""
+
+    def __init__(self) -> None:
+        self.bits = np.zeros(FILTER_BITS // 8, np.uint8)
+
+    def add(self, keys: DataFrame) -> None:
+        slot = keys.select((F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1).alias("slot"))
+        filled = slot.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+        for bucket, part in filled.collect():  # ``FILTER_BITS`` bits at most
+            self.bits[(bucket - 1) * len(part) : bucket * len(part)] |= np.frombuffer(part, np.uint8)
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        slots = keys & np.uint64(FILTER_BITS - 1)
+        return (self.bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _bitmap(frequent: DataFrame, words: int) -> np.ndarray:
-    """``FILTER_BITS`` bits, on for the phrases of ``frequent``."""
-    parts = F.split("phrase", " ")
-    hashed = [F.xxhash64("lang", F.get(parts, F.lit(i))) for i in range(words)]
-    mixed = hashed[0] if words == 1 else F.shiftrightunsigned(hashed[0], 1).bitwiseXOR(hashed[1])
-    slot = frequent.select((mixed.bitwiseAND(F.lit(FILTER_BITS - 1)) + 1).alias("slot"))
-    filled = slot.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for bucket, part in filled:
-        bits[(bucket - 1) * len(part) : bucket * len(part)] = np.frombuffer(part, np.uint8)
-    return bits
+def phrase_keys(*hashes: np.ndarray) -> np.ndarray:
+    """The hashes of phrases, given those of their first words, second words
+    and so on."""
+    key = np.zeros(len(hashes[0]), np.uint64)
+    for own in hashes:
+        key = _mixed(key + own)
+    return key
 
 
-def _on(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+def _keys(words: Words, found: Phrases, first: int = 0, length: int | None = None) -> np.ndarray:
+    part = found.words[:, first : first + length if length else None]
+    return phrase_keys(*(words.hashes[column - 1] for column in part.T))
 
 
 def _spelled(words: Words, found: Phrases) -> Iterator[pa.RecordBatch]:
     for at in range(0, len(found.count), ROWS_AT_ONCE):
         part = found.words[at : at + ROWS_AT_ONCE] - 1
         columns = [words.texts.take(pa.array(part[:, i])) for i in range(part.shape[1])]
-        text = pc.binary_join_element_wise(*columns, pa.scalar(b" ", pa.large_binary())) if len(columns) > 1 else columns[0]
+        text = pc.binary_join_element_wise(*columns, pa.scalar(b" ", pa.large_binary()))
         yield pa.RecordBatch.from_arrays([words.langs.take(pa.array(part[:, 0])), text.cast(pa.binary()).cast(pa.string()), pa.array(found.count[at : at + ROWS_AT_ONCE])], ["lang", "phrase", "n"])
 
 
-def _counted(texts: DataFrame, phrases_of) -> DataFrame:
-    """(lang, phrase, n): the sums of what ``phrases_of`` finds in each part."""
+def _hashed(words: Words, found: Phrases) -> Iterator[pa.RecordBatch]:
+    keys = _keys(words, found).view(np.int64)
+    for at in range(0, len(keys), ROWS_AT_ONCE):
+        yield pa.RecordBatch.from_arrays([pa.array(keys[at : at + ROWS_AT_ONCE]), pa.array(found.count[at : at + ROWS_AT_ONCE])], ["key", "n"])
 
+
+def _in_parts(texts: DataFrame, rows_of: Callable[[Words], Iterator[pa.RecordBatch]], columns: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in joined_by_size(batches, "text", SHARD_BYTES):
             words = split_words(part.column("text"), part.column("lang"))
             if len(words.ids):
-                for found in phrases_of(words):
-                    yield from _spelled(words, found)
+                yield from rows_of(words)
 
-    return texts.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, columns)
 
 
-def frequent_phrases(documents: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
-    """(lang, n) with the number of all words, and (lang, phrase, words, n) with
-    the phrases of up to ``LONGEST`` words that occur ``least`` times or more."""
-    texts = documents.select(F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"))
+def _single(words: Words) -> Phrases:
+    return Phrases(np.arange(1, len(words.texts) + 1)[:, None], [], np.bincount(words.ids))
 
-    def single(words: Words) -> Iterator[Phrases]:
-        yield Phrases(np.arange(1, len(words.texts) + 1)[:, None], [], np.bincount(words.ids))
 
-    every = _counted(texts, single).checkpoint()
-    ones = every.filter(F.col("n") >= least)
-    frequent_words = _bitmap(ones, 1)
+def frequent_phrases(documents: DataFrame, least: int = LEAST) -> DataFrame:
+    """(lang, phrase, n): the phrases of up to ``LONGEST`` words that occur
+    ``least`` times or more, and an empty phrase with the number of all words."""
+    texts = documents.select(F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"))
+    likely = Filter()
 
-    def joined(words: Words) -> tuple[np.ndarray, np.ndarray]:
-        return _on(frequent_words, _slots(words.hashes))[words.ids], words.piece[:-1] == words.piece[1:]
+    def count(phrases_of: Callable[[Words], Iterator[Phrases]]) -> None:
+        hashed = _in_parts(texts, lambda words: (rows for found in phrases_of(words) for rows in _hashed(words, found)), "key long, n long")
+        likely.add(hashed.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
 
     def pairs(words: Words) -> Iterator[Phrases]:
-        text = separated(words, *joined(words))
-        index = WordIndex(text, 2)
+        yield _single(words)
+        index = WordIndex(separated(words.ids, words.piece[:-1] == words.piece[1:]), 2)
         yield index.extended(index.single(), right=False)
 
-    twos = _counted(texts, pairs).filter(F.col("n") >= least).checkpoint()
-    frequent_pairs = _bitmap(twos, 2)
-
-    def longer(words: Words) -> Iterator[Phrases]:
-        known, beside = joined(words)
-        hashed = words.hashes[words.ids]
-        index = WordIndex(separated(words, known, beside & _on(frequent_pairs, _slots(hashed[:-1], hashed[1:]))))
-        found = index.extended(index.single(), right=True)
+    def indexed(words: Words, depth: int) -> tuple[WordIndex, Phrases]:
+        """The runs of frequent pairs, and these pairs."""
+        hashes = words.hashes[words.ids]
+        index = WordIndex(separated(words.ids, (words.piece[:-1] == words.piece[1:]) & likely.holds(phrase_keys(hashes[:-1], hashes[1:]))), depth)
+        return index, index.extended(index.single(), right=True)
+
+    def triples(words: Words) -> Iterator[Phrases]:
+        index, found = indexed(words, 3)
+        yield index.extended(found, right=False)
+
+    def spell(words: Words) -> Iterator[pa.RecordBatch]:
+        langs = words.langs.take(pa.array(words.ids)).value_counts()
+        yield pa.RecordBatch.from_arrays([langs.field(0), pa.array([""] * len(langs)), langs.field(1)], ["lang", "phrase", "n"])
+        single = _single(words)
+        yield from _spelled(words, single.where(likely.holds(_keys(words, single))))
+        index, found = indexed(words, LONGEST)
+        yield from _spelled(words, found)
         for length in range(3, LONGEST + 1):
             found = index.extended(found, right=length % 2 == 0)
-            yield found
+            found = found.where(np.logical_and.reduce([likely.holds(_keys(words, found, i, 3)) for i in range(length - 2)]))
+            yield from _spelled(words, found)
 
-    more = _counted(texts, longer).filter(F.col("n") >= least)
-    found = ones.union(twos).union(more).withColumn("words", F.size(F.split("phrase", " "))).checkpoint()
-    return every.groupBy("lang").agg(F.sum("n").alias("n")), found
+    count(pairs)
+    count(triples)
+    counted = _in_parts(texts, spell, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return counted.filter((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint()
 
 
 def collocations(documents: DataFrame, least: int = LEAST, best: int = BEST) -> DataFrame:
@@ -256,7 +309,9 @@ def collocations(documents: DataFrame, least: int = LEAST, best: int = BEST) ->
     ``r`` times among ``n`` words; its score is 1000 a n / (l r), rounded down, at
     the cut where that is lowest. Phrases that only occur inside a longer one are
     left out."""
-    sizes, found = frequent_phrases(documents, least)
+    counted = frequent_phrases(documents, least)
+    sizes = counted.filter("phrase = ''").select("lang", "n")
+    found = counted.filter("phrase <> ''").withColumn("words", F.size(F.split("phrase", " ")))
     longer = found.filter("words > 2")
     inner = longer.select("lang", "n", F.explode(F.array(F.expr("substring_index(phrase, ' ', words - 1)"), F.expr("substring_index(phrase, ' ', 1 - words)"))).alias("phrase"))
     # A phrase inside one that is longer by more is also inside one longer by one, which is as frequent.

@@ -65,8 +65,7 @@ def test_collocations_match_a_plain_count(spark, texts, monkeypatch, shard_bytes
 
 
 def test_shared_bits_hide_no_phrase(spark, texts, monkeypatch):
-    monkeypatch.setattr(co, "FILTER_BITS", 1 << 15)
-    monkeypatch.setattr(co, "_on", lambda bits, slots: np.ones(len(slots), bool))
+    monkeypatch.setattr(co.Filter, "holds", lambda self, keys: np.ones(len(keys), bool))
     rows = spark.createDataFrame(texts, "text string, lang string")
     assert sorted(tuple(r) for r in co.collocations(rows, 12, 40).collect()) == plain_collocations(texts, 12, 40)
 
