@@ -36,7 +36,7 @@ LONGEST = 5
 LEAST = 100  # occurrences of a frequent phrase
 BEST = 2_000  # phrases of each language in the report
 UNKNOWN = "und"
-SHARD_BYTES = 8_000_000  # of text in one index
+SHARD_BYTES = 3_000_000  # of text in one index; larger ones outgrow the caches
 FILTER_BITS = 1 << 26
 ROWS_AT_ONCE = 50_000
 
