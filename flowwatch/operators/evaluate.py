@@ -9,6 +9,8 @@ travels to the driver.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,6 +83,20 @@ def accuracy_error(predictions: DataFrame) -> DataFrame:
     )
 
 
+def cross_validate(train: DataFrame, fit, predict, folds: int = 3) -> DataFrame:
+    """(fold, fit_rows, eval_rows, correct, accuracy) of any classifier. Rows are
+    parted by ``conn_id % folds``; ``fit`` gets the rows outside a fold and
+    returns a model, and ``predict(model, rows)`` adds a ``prediction``."""
+    rows = train.withColumn("fold", (F.col("conn_id") % folds).cast("int"))
+    parts = [predict(fit(rows.filter(F.col("fold") != k)), rows.filter(F.col("fold") == k)).agg(
+        F.lit(k).alias("fold"), F.count("*").alias("eval_rows"), F.count_if(F.col("prediction") == F.col("label")).alias("correct")
+    ) for k in range(folds)]
+    total = train.count()
+    return functools.reduce(DataFrame.union, parts).select(
+        "fold", (F.lit(total) - F.col("eval_rows")).alias("fit_rows"), "eval_rows", "correct", safe_ratio(F.col("correct"), F.col("eval_rows")).alias("accuracy")
+    )
+
+
 def detection_rates(predictions: DataFrame, *group: str) -> DataFrame:
     """Detection rate tp / (tp + fn) and false-positive rate fp / (fp + tn)."""
     return (

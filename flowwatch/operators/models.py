@@ -202,6 +202,12 @@ def score(model, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def naive_bayes_classes(model, rows: DataFrame) -> DataFrame:
+    """(label, prediction) of rows with a vector; a tie predicts normal."""
+    raw = vector_to_array(F.col("rawPrediction"))
+    return model.transform(rows).select("label", F.when(raw[1] - raw[0] > 0, 1.0).otherwise(0.0).alias("prediction"))
+
+
 def score_naive_bayes(model, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Naive Bayes scores: log_odds = s_1 - s_0 of the two class scores and
     the prediction, anomaly only when log_odds > 0 (a tie predicts normal)."""

@@ -343,39 +343,10 @@ def detection_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three folds of the training split (conn_id % 3): Naive Bayes refitted
     without each fold, then scored on it. Test rows are never read."""
-    prepared = pr.prepared_table(spark, data_dir)
-    train = md.training_rows(prepared).withColumn("fold", (F.col("conn_id") % 3).cast("int"))
-    train = train.persist()
+    train = md.training_rows(pr.prepared_table(spark, data_dir)).persist()
     try:
-        parts = []
-        for k in range(3):
-            fit_rows = train.filter(F.col("fold") != k)
-            model = md.naive_bayes().fit(fit_rows)
-            raw = md.vector_to_array(F.col("rawPrediction"))
-            scored = (
-                model.transform(train.filter(F.col("fold") == k))
-                .select(
-                    F.lit(k).alias("fold"),
-                    "label",
-                    F.when(raw[1] - raw[0] > 0, 1.0).otherwise(0.0).alias("prediction"),
-                )
-                .agg(
-                    F.count(F.lit(1)).alias("eval_rows"),
-                    F.count(F.when(F.col("prediction") == F.col("label"), 1)).alias("correct"),
-                )
-                .withColumn("fold", F.lit(k))
-            )
-            parts.append(scored)
-        evals = parts[0].unionByName(parts[1]).unionByName(parts[2])
-        total = train.count()
-        result = evals.select(
-            F.col("fold").cast("int").alias("fold"),
-            (F.lit(total) - F.col("eval_rows")).alias("fit_rows"),
-            "eval_rows",
-            "correct",
-            safe_ratio(F.col("correct"), F.col("eval_rows")).alias("accuracy"),
-        )
-        return _materialise(spark, data_dir, "cross_validate_naive_bayes", result)
+        found = ev.cross_validate(train, md.naive_bayes().fit, md.naive_bayes_classes)
+        return _materialise(spark, data_dir, "cross_validate_naive_bayes", found)
     finally:
         train.unpersist()
 

@@ -283,6 +283,25 @@ def misuse_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def detector_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of each attack type, known or withheld from training, the
+    misuse model, the outlier detector, both together and the clusters flag among
+    the same held-out rows; for normal rows, the share of false alarms."""
+    hybrid = hybrid_detection(spark, data_dir).filter(F.col("attack_type").isNotNull())
+    outliers = outlier_scores(spark, data_dir, exclude=WITHHELD_TYPES).select("conn_id", "is_outlier")
+    clusters = kmeans_anomalies(spark, data_dir).select("conn_id", "is_anomaly")
+    flags = {"misuse": F.col("verdict") == "known_attack", "outlier": F.col("is_outlier"), "hybrid": F.col("verdict") != "normal", "kmeans": F.col("is_anomaly")}
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("detector"), flag.alias("flag")) for name, flag in flags.items()])).alias("d")
+    return (
+        hybrid.join(outliers, "conn_id")
+        .join(clusters, "conn_id")
+        .select("attack_type", each)
+        .groupBy("d.detector", "attack_type", F.col("attack_type").isin(*WITHHELD_TYPES).alias("novel"))
+        .agg(F.count("*").alias("records"), F.count_if("d.flag").alias("flagged"))
+        .withColumn("flagged_share", F.col("flagged") / F.col("records"))
+    )
+
+
 def hybrid_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misuse detection first (trained without the withheld attack types);
     rows it passes as normal go to the forest outlier detector. Every

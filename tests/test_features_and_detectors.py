@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from flowwatch.operators import evaluate as ev
 from flowwatch.operators import detect as dt
 from flowwatch.operators import models as md
 from flowwatch.operators import prepare as pr
@@ -136,3 +137,26 @@ def test_detector_laws(spark, sf001):
 
 def test_feature_list_has_38_names():
     assert len(FEATURES) == 38 and len(set(FEATURES)) == 38
+
+
+def test_cross_validation_of_another_model(spark, sf0001):
+    """Five folds of a decision tree, each checked by fitting it by hand."""
+    train = md.training_rows(pr.prepared_table(spark, sf0001)).persist()
+    predict = lambda model, rows: model.transform(rows)
+    found = {r.fold: r for r in ev.cross_validate(train, md.decision_tree().fit, predict, folds=5).collect()}
+    assert sorted(found) == list(range(5)) and sum(r.eval_rows for r in found.values()) == train.count()
+    model = md.decision_tree().fit(train.filter("conn_id % 5 <> 2"))
+    assert found[2].correct == model.transform(train.filter("conn_id % 5 = 2")).filter("prediction = label").count()
+    assert found[2].fit_rows == train.filter("conn_id % 5 <> 2").count()
+
+
+def test_detectors_are_compared_on_the_same_rows(spark, sf001):
+    rows = {(r.detector, r.attack_type): r for r in dp.detector_comparison_job(spark, sf001).collect()}
+    detectors, types = {d for d, _ in rows}, {t for _, t in rows}
+    assert detectors == {"misuse", "outlier", "hybrid", "kmeans"} and len(rows) == 4 * len(types)
+    assert all(len({rows[d, t].records for d in detectors}) == 1 for t in types)
+    assert {t for _, t in rows if rows["misuse", t].novel} == {"pw_guess", "file_drop"} & types
+    for d in detectors:
+        attacks = [rows[d, t] for t in types if t != "normal"]
+        assert sum(r.flagged for r in attacks) / sum(r.records for r in attacks) > rows[d, "normal"].flagged_share
+    assert all(max(rows["misuse", t].flagged, rows["outlier", t].flagged) <= rows["hybrid", t].flagged <= rows["misuse", t].flagged + rows["outlier", t].flagged for t in types)
