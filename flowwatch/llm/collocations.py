@@ -6,9 +6,9 @@ FM-index over word numbers (Lam et al., 2009) extends the intervals of all
 phrases by one word, to the left or to the right, and gives each longer phrase
 with its count. Counts are summed over all indexes.
 
-A phrase is frequent only if its parts are. So phrases of up to two words are
-counted first, then those of three whose pairs are frequent, and at last all that
-have frequent parts only. The first two counts go by a hash, which takes little
+A phrase is frequent only if its parts are. So pairs of words are counted first,
+then phrases of three whose pairs are frequent, and at last all that have frequent
+parts only, with the words that are in frequent pairs. The first two counts go by a hash, which takes little
 room; what is frequent by its hash reaches the tasks as a bitmap of fixed size. Two
 phrases may share a hash or a bit: then a rare one is counted to the end, but a
 frequent one is never missed. The last count goes by the phrases themselves.
@@ -260,8 +260,9 @@ def _single(words: Words) -> Phrases:
 
 
 def frequent_phrases(documents: DataFrame, least: int = LEAST) -> DataFrame:
-    """(lang, phrase, n): the phrases of up to ``LONGEST`` words that occur
-    ``least`` times or more, and an empty phrase with the number of all words."""
+    """(lang, phrase, n): the phrases of two to ``LONGEST`` words that occur
+    ``least`` times or more, the words they are made of, and an empty phrase with
+    the number of all words."""
     texts = documents.select(F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"))
     likely = Filter()
 
@@ -270,7 +271,6 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST) -> DataFrame:
         likely.add(hashed.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
 
     def pairs(words: Words) -> Iterator[Phrases]:
-        yield _single(words)
         index = WordIndex(separated(words.ids, words.piece[:-1] == words.piece[1:]), 2)
         yield index.extended(index.single(), right=False)
 
@@ -282,6 +282,7 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST) -> DataFrame:
 
     def triples(words: Words) -> Iterator[Phrases]:
         index, found = indexed(words, 3)
+        yield index.single()  # a word of a frequent pair is there as often as the pair
         yield index.extended(found, right=False)
 
     def spell(words: Words) -> Iterator[pa.RecordBatch]:
