@@ -292,3 +292,18 @@ def test_members_of_small_groups_get_all_their_neighbours(spark, monkeypatch):
     assert all(set(f[:9]) == set(range(q + 1, q + 10)) for q, f in found.items())
     few = nearest.nearest_neighbours(table.filter("vec_id < 15"), F.col("vec_id") == 0)
     assert few.count() == 14
+
+
+def test_regions_do_not_change_the_neighbours(spark, monkeypatch):
+    """Small regions cut lists apart; the query rows mostly have another length
+    than most vectors, and extra columns are named like internal ones."""
+    draw = np.random.default_rng(9)
+    rows = [(i, draw.normal(size=3 if i % 20 == 0 and i > 200 else 6).tolist(), "x", i) for i in range(800)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, id string, region long")
+    monkeypatch.setattr(nearest, "LIST_VECTORS", 100)
+    whole = sorted(nearest.nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect())
+    monkeypatch.setattr(nearest, "REGION_VECTORS", 70)
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 3)
+    monkeypatch.setattr(nearest, "QUERIES_AT_ONCE", 2)
+    assert sorted(nearest.nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect()) == whole
+    assert len(whole) == 11 * 20
