@@ -17,7 +17,6 @@ or a document are reported each.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -36,15 +35,19 @@ BLOCK_ITEMS = 20_000
 SCHEMA = "doc_id long, item_id long, similarity double, first_word int"
 
 
-def item_words(text: str | None) -> list[str]:
-    return re.sub(r"[\W_]+", " ", (text or "").lower()).split()
+def text_words(texts: pa.Array) -> pa.ListArray:
+    """The words of test items and documents alike; a text without any has one
+    empty word."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pN]+", " ")
+    return pc.split_pattern(pc.utf8_trim_whitespace(plain), " ")
 
 
 class ItemBlock:
     """Test items as word numbers, with an index of their runs of words."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
-        split = [(i, w) for i, t in items if len(w := item_words(t)) >= SEED_WORDS]
+        words = text_words(pa.array([t for _, t in items], pa.string())).to_pylist()
+        split = [(i, w) for (i, _), w in zip(items, words) if len(w) >= SEED_WORDS]
         self.vocabulary = {w: n for n, w in enumerate(dict.fromkeys(w for _, ws in split for w in ws), 1)}
         self.ids = [i for i, _ in split]
         self.words = [np.array([self.vocabulary[w] for w in ws]) for _, ws in split]
@@ -62,8 +65,7 @@ class ItemBlock:
     def hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The texts as word numbers, where each starts, and the places and
         numbers of the runs that some item has."""
-        plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pN]+", " ")
-        lists = pc.split_pattern(pc.utf8_trim_whitespace(plain), " ")
+        lists = text_words(texts)
         coded = lists.flatten().dictionary_encode()
         number = np.array([self.vocabulary.get(w, 0) for w in coded.dictionary.to_pylist()], np.int64)
         starts = lists.offsets.to_numpy() - lists.offsets[0].as_py()

@@ -10,8 +10,10 @@ large host adds one row per task. Page texts are joined with the digests to
 drop, not with all their lines.
 
 Defined results: null text has no lines and becomes an empty text; blank lines
-are dropped; hosts with fewer pages than ``min_pages`` lose nothing; a null
-host is a host of its own; rows that repeat a page id are counted as pages.
+are dropped; a line on fewer than ``min_pages`` pages of its host stays, whatever
+its share, so small hosts keep their own text; white space around a line
+doesn't count; a null host is a host of its own; rows that repeat a page id are
+counted as pages.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from flowwatch.llm.urls import url_host
 
 MAX_SHARE = 0.1
 MIN_PAGES = 3
+BLANKS = " \t\v\f"
 
 
 def html_text(html: Column) -> Column:
@@ -33,7 +36,7 @@ def html_text(html: Column) -> Column:
 
 
 def text_lines(text: Column) -> Column:
-    trimmed = F.transform(F.split(F.coalesce(text, F.lit("")), r"[\r\n]+"), lambda line: F.trim(line))
+    trimmed = F.transform(F.split(F.coalesce(text, F.lit("")), r"[\r\n]+"), lambda line: F.btrim(line, F.lit(BLANKS)))
     return F.filter(trimmed, lambda line: line != "")
 
 

@@ -26,6 +26,8 @@ SHARE = 1.5
 MAX_EPOCHS = 2
 SEED = 11
 RANGE_BITS = 12  # 4,096 key ranges in each source
+FEW_SOURCES = 100_000  # whose cuts fit in every task
+SALTS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -108,36 +110,43 @@ def mixture_cuts(sizes: DataFrame, **targets) -> DataFrame:
     )
 
 
+def beside_cuts(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Adds the cut of its source to every row, as ``__mix``. No task gets all
+    rows of a source: the cuts of few sources go to every task, and those of
+    many sources to ``SALTS`` places, among which a source's rows are dealt."""
+    cuts = cuts.select(F.col("source").alias("__source"), F.struct("source_size", "target", "epochs", "cut", "cut_words").alias("__mix")).checkpoint()
+    same = F.col("source").eqNullSafe(F.col("__source"))
+    if cuts.count() <= FEW_SOURCES:
+        return rows.join(F.broadcast(cuts), same).drop("__source")
+    cuts = cuts.withColumn("__place", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    rows = rows.withColumn("__salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    return rows.join(cuts, same & (F.col("__salt") == F.col("__place"))).drop("__source", "__place", "__salt")
+
+
 def taken_words(size: Column, doc_id: Column, key: Column) -> Column:
     """Words that the mix takes of a document standing beside its source's cut."""
-    place = F.struct(key.alias("key"), doc_id.alias("doc_id"))
-    part = F.when(place < F.col("cut"), size).when(place == F.col("cut"), F.least(size, F.col("cut_words"))).otherwise(F.lit(0))
-    return (F.col("epochs") * size + part).cast("long")
+    place, cut = F.struct(key.alias("key"), doc_id.alias("doc_id")), F.col("__mix.cut")
+    part = F.when(place < cut, size).when(place == cut, F.least(size, F.col("__mix.cut_words"))).otherwise(F.lit(0))
+    return (F.col("__mix.epochs") * size + part).cast("long")
 
 
 def mix_report(documents: DataFrame, **targets) -> DataFrame:
     """(doc_id, size, source_size, target, taken) of every document."""
     sizes = document_sizes(documents)
-    cuts = mixture_cuts(sizes, **targets)
-    return (
-        sizes.alias("s")
-        .join(cuts.alias("m"), F.col("s.source").eqNullSafe(F.col("m.source")))
-        .select(
-            "doc_id", "size", "source_size", "target", taken_words(F.col("size"), F.col("doc_id"), F.col("key")).alias("taken")
-        )
+    return beside_cuts(sizes, mixture_cuts(sizes, **targets)).select(
+        "doc_id", "size", "__mix.source_size", "__mix.target", taken_words(F.col("size"), F.col("doc_id"), F.col("key")).alias("taken")
     )
 
 
 def mixed_documents(documents: DataFrame, **targets) -> DataFrame:
     """The mix itself, with the columns of ``documents``: each row as many
     times as the mix reads it. The document at a source's cut is kept whole."""
-    cuts = mixture_cuts(document_sizes(documents), **targets).select(F.col("source").alias("__source"), F.struct("epochs", "cut", "cut_words").alias("__mix"))
+    cuts = mixture_cuts(document_sizes(documents), **targets)
     place = F.struct(random_key(F.col("doc_id")).alias("key"), F.col("doc_id").alias("doc_id"))
     last = (place < F.col("__mix.cut")) | ((place == F.col("__mix.cut")) & (F.col("__mix.cut_words") > 0))
     times = F.col("__mix.epochs") + F.when(last, 1).otherwise(0)
     return (
-        documents.join(cuts, F.col("source").eqNullSafe(F.col("__source")))
-        .filter(F.length(F.trim(F.coalesce("text", F.lit("")))) > 0)
+        beside_cuts(documents.filter(word_count(F.col("text")) > 0), cuts)
         .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), times.cast("int"))))
         .select(*[F.col(f"`{name}`") for name in documents.columns])
     )

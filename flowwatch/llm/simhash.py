@@ -181,9 +181,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """(doc_id, fingerprint, component_id) of every document: its fingerprint
     in hexadecimal and the smallest doc_id of its group."""
     hashed = fingerprints(documents, shingle_words).checkpoint()
-    points = hashed.groupBy("bits").agg(F.min("doc_id").alias("name")).checkpoint()
-    groups = connected_components(link_fingerprints(points.filter("name is not null"), max_bits))
-    named = points.join(groups, points["name"] == groups["node"], "left").select("bits", F.coalesce("component", "name").alias("component_id"))
+    points = hashed.groupBy("bits").agg(F.min("doc_id").alias("least")).checkpoint()
+    groups = connected_components(link_fingerprints(points.select(F.col("bits").alias("name"), "bits"), max_bits))
+    linked = groups.withColumnRenamed("node", "bits").join(points, "bits").checkpoint()
+    names = linked.groupBy("component").agg(F.min("least").alias("name"))
+    named = points.join(linked.join(names, "component").select("bits", "name"), "bits", "left").select("bits", F.coalesce("name", "least").alias("component_id"))
     return hashed.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 

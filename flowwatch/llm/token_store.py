@@ -30,6 +30,7 @@ from flowwatch.llm.batches import BATCH_ROWS, joined_by_size, small_batches
 
 END_ID = 1
 TEXT_BYTES = 10_000_000  # encoded together
+FEW_SHARDS = 1_000_000  # of two numbers each, which every task can hold
 WORDS_AT_ONCE = 2_000  # passed to the tokenizer
 WORD_END = r"([A-Za-z])([!-/0-9:-@\[-`{}~])"  # without |, which stands inside special tokens
 PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
@@ -145,6 +146,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.parquet(path)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = stored.groupBy("shard").agg(F.sum("n_tokens").alias("ids")).select("shard", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("base"))
+    if stored.select("shard").distinct().count() <= FEW_SHARDS:
+        shards = F.broadcast(shards)  # so that no tokens move
     return stored.join(shards, "shard").select("doc_id", (F.col("base") + F.col("start_in_shard")).alias("start"), "n_tokens", "tokens")
 
 

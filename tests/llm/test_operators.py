@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from flowwatch.llm import batches, components, decontaminate, line_dedup, mixture, nearest, quality, simhash, suffix_dedup, token_store, toxicity, url_filter
@@ -54,6 +55,18 @@ def test_mixture_meets_its_targets(spark, documents):
     assert mixture.mix_report(documents.limit(0)).isEmpty()
 
 
+def test_mixture_of_many_sources(spark, documents, monkeypatch):
+    """Sources too many for every task give the same mix; texts of white space
+    only are never taken."""
+    blank = spark.createDataFrame([(900, " \t\r\n", "a", 0, "k")], DOCUMENTS)
+    rows = documents.union(blank)
+    few = [sorted(mixture.mix_report(rows).collect()), sorted(r.doc_id for r in mixture.mixed_documents(rows).collect())]
+    monkeypatch.setattr(mixture, "FEW_SOURCES", 1)
+    assert [sorted(mixture.mix_report(rows).collect()), sorted(r.doc_id for r in mixture.mixed_documents(rows).collect())] == few
+    taken = {r.doc_id: r.taken for r in mixture.mix_report(rows).collect()}
+    assert 900 not in few[1] and {i for i, n in taken.items() if n} == set(few[1])
+
+
 def test_rules_and_url_parts(spark):
     urls = ["http://A.Net/x?q", "https://www.example.net/en/1#t", "x://example.com/de/", "x://notexample.com/de/", "x://m.org/fr/a/../b", "x://a.net", "no scheme", None, "http://shop.com/x"]
     rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
@@ -78,6 +91,14 @@ def test_boilerplate_is_relative_to_the_host(spark):
     assert left[41].text == left[43].text == "" and left[42].text == "menu" and len(left) == 44
 
 
+def test_indented_lines_are_the_same_line(spark):
+    rows = [(i, "big", f"{chr(9) * (i % 3)}menu \n\t\f\nstory {i}") for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, host string, text string")
+    left = line_dedup.drop_boilerplate(pages, "page_id", F.col("host"), F.col("text")).collect()
+    assert {(r.text, r.n_lines, r.n_removed) for r in left} == {(f"story {i}", 2, 1) for i in range(30)}
+    assert line_dedup.drop_boilerplate(pages.limit(0), "page_id", F.col("host"), F.col("text")).isEmpty()
+
+
 def test_tokens_round_trip(spark, documents, scratch):
     from tokenizers import Tokenizer
 
@@ -147,6 +168,24 @@ def test_near_duplicates_match_brute_force(spark, documents):
     assert kept.count() == len(set(expected)) and kept.columns == documents.columns
 
 
+def test_documents_without_an_id_still_link_others(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "fingerprints", lambda documents, words: documents)
+    rows = [(8, 0b0), (None, 0b11), (5, 0b1111), (None, 0b1111), (6, 255 << 20), (6, 255 << 40), (None, 255 << 50)]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, bits long")).collect()
+    groups = {(r.doc_id, int(r.fingerprint, 16)): r.component_id for r in found}
+    assert groups == {(8, 0): 5, (None, 3): 5, (5, 15): 5, (None, 15): 5, (6, 255 << 20): 6, (6, 255 << 40): 6, (None, 255 << 50): None}
+    assert len(found) == len(rows)
+
+
+def test_fingerprints_hold_the_majority_of_hashes():
+    text = "A b\tc D\u00c9 b c a b c"
+    words = ["a", "b", "c", "d\u00c9", "b", "c", "a", "b", "c"]
+    hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 3]).encode(), 42) for i in range(7)]
+    assert simhash.fingerprint(text) == sum(1 << bit for bit in range(64) if sum(h >> bit & 1 for h in hashes) > 3.5)
+    assert simhash.fingerprint(None) == simhash.fingerprint(" \n") == 0
+    assert simhash.fingerprint("One two") == xxhash.xxh64_intdigest(b"one two", 42)
+
+
 def test_vantage_shards_keep_close_points_together():
     draw = np.random.default_rng(1)
     points = draw.integers(0, 2**63, 3_000).astype(np.uint64)
@@ -224,6 +263,24 @@ def test_edited_benchmark_items_are_found(spark, documents):
     assert decontaminate.contaminated(corpus, items.limit(0)).isEmpty()
 
 
+def test_items_in_any_script_match_their_copies(spark):
+    texts = ["ΟΔΟΣ ΣΟΦΟΣ ΛΟΓΟΣ", "İstanbul is big today", "ÉCOLE_DE Straße"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = decontaminate.contaminated(rows.withColumnRenamed("id", "doc_id"), rows.withColumnRenamed("id", "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(i, i, 1.0) for i in range(3)]
+
+
+def test_alignment_matches_the_plain_recurrence():
+    draw = np.random.default_rng(6)
+    for _ in range(40):
+        item, window = draw.integers(1, 5, draw.integers(3, 9)), draw.integers(1, 5, 14)
+        best = np.zeros((len(item) + 1, len(window) + 1))
+        for i, a in enumerate(item, 1):
+            for j, b in enumerate(window, 1):
+                best[i, j] = max(0, best[i - 1, j - 1] + (1 if a == b else -1), best[i - 1, j] - 1, best[i, j - 1] - 1)
+        assert decontaminate.align(item, window[None])[0] == best.max()
+
+
 def labelled(spark, texts):
     rows = [(i, t) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, "doc_id long, text string")
