@@ -9,7 +9,7 @@ merged in; neighbours in the order are then compared.
 
 The order is only needed among strings that can be equal. Every string is
 therefore sent to a bucket that its content chooses: the smallest hash of its
-16-byte pieces. Neighbouring strings mostly share that piece, so they travel as
+32-byte pieces. Neighbouring strings mostly share that piece, so they travel as
 one stretch of text. Hashes that occur in one stretch only are dropped before
 any text moves.
 
@@ -40,7 +40,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from flowwatch.llm.batches import parts_by_size
 
 LENGTH = 100
-PIECE = 16
+PIECE = 32  # a power of 2; shorter pieces are more often shared by chance
 BUCKET_BYTES = 1_000_000  # of text sorted in one call
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
