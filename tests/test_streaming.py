@@ -120,6 +120,25 @@ def test_watermarked_counts_match_batch_rule(spark, landing):
     assert batch.agg(F.sum("n")).first()[0] < complete.agg(F.sum("n")).first()[0]
 
 
+def _batches(path: str) -> set[str]:
+    return {name for name in os.listdir(path) if name.startswith("batch=")}
+
+
+@pytest.mark.parametrize("mode", ["update", "append"])
+def test_a_backlog_keeps_the_watermark_of_each_file(spark, scratch, mode):
+    """Three files queue up, and a fourth lands after a stop."""
+    files, root = _files(), scratch
+    records = fd.ingested_records(fd.parse_feed_table(_lines_table(spark, files)))
+    for part in (files[:3], files[3:]):
+        _land(root, part)
+        sf.start_watermarked_counts(spark, f"{root}/landing", root, f"{root}/wm", f"{root}/chk", mode).awaitTermination()
+    assert _batches(f"{root}/wm") == {"batch=0", "batch=1"}
+    log = spark.read.parquet(f"{root}/wm")
+    found, expected = (sf.latest_counts(log), fj.watermarked_counts_batch(records)) if mode == "update" else (log.drop("batch"), fj.closed_counts_batch(records))
+    assert expected.count() > 0
+    assert_same(found.collect(), expected.select("window_start", "window_end", "status", "n").collect())
+
+
 def test_complete_counts_cover_every_record_three_times(spark, landing):
     root, files = landing
     q = sf.start_complete_counts(sf.status_counts_stream(spark, f"{root}/landing", root, 2), f"{root}/cc", f"{root}/chk_cc")
