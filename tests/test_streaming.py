@@ -139,6 +139,16 @@ def test_a_backlog_keeps_the_watermark_of_each_file(spark, scratch, mode):
     assert_same(found.collect(), expected.select("window_start", "window_end", "status", "n").collect())
 
 
+def test_a_backlog_of_alerts_is_one_micro_batch(spark, landing):
+    """The first of a connection's copies gives its alert."""
+    root, files = landing
+    model = _tiny_forest(spark, files)
+    sf.start_alerts(spark, model, f"{root}/landing", root, f"{root}/alerts", f"{root}/chk").awaitTermination()
+    assert _batches(f"{root}/alerts") == {"batch=0"}
+    found = {r.conn_id: r.first_file for r in spark.read.parquet(f"{root}/alerts").collect()}
+    assert found[2] == "landing/d1/a.csv"
+
+
 def test_complete_counts_cover_every_record_three_times(spark, landing):
     root, files = landing
     q = sf.start_complete_counts(sf.status_counts_stream(spark, f"{root}/landing", root, 2), f"{root}/cc", f"{root}/chk_cc")
