@@ -19,7 +19,7 @@ from flowwatch.operators import models as md
 from flowwatch.operators import prepare as pr
 from flowwatch.schema import FEATURES
 from flowwatch.sources.tables import csv_profile, csv_scan, read_table, with_profile_types
-from flowwatch.workspace import Workspace
+from flowwatch.workspace import Workspace, checkpoint_root
 
 # The classifiers of the batch comparison, in report order.
 COMPARED_MODELS = ("decision_tree", "random_forest", "naive_bayes", "logistic_regression")
@@ -363,7 +363,12 @@ def status_confusion(spark: SparkSession, rows: DataFrame, estimator_name: str)
     """Fits the named classifier on rows whose ``split`` is train and counts
     actual status against predicted class over the test rows, all four
     combinations present. ``rows`` carries conn_id, features, label, split;
-    rows with a null or NaN feature cannot be scored and are set aside."""
+    rows with a null or NaN feature cannot be scored and are set aside.
+
+    The rows are computed once and kept: fitting reads them several times, and a
+    filter on the features would otherwise compute each feature again."""
+    checkpoint_root(spark)
+    rows = rows.checkpoint()
     rows = rows.filter(F.forall("features", lambda x: x.isNotNull() & ~F.isnan(x)))
     fitted = md.ESTIMATORS[estimator_name]().fit(md.training_rows(rows))
     scored = md.score(fitted, md.test_rows(rows))
