@@ -61,3 +61,14 @@ def test_untyped_csv_trains_a_model(spark, sf0001):
     rows = connections.inferred_training_rows(spark, sf0001).select(features_array().alias("features"), label_of(F.col("status")).alias("label"))
     model = md.decision_tree().fit(md.with_vector(rows))
     assert md.score(model, rows, keep=["label"]).agg(F.avg((F.col("prediction") == F.col("label")).cast("int"))).first()[0] > 0.9
+
+
+def test_derived_features_are_computed_once(spark, capsys):
+    """Neither fitting nor the counts go back to what the features are made from."""
+    digit = F.expr("cast(conv(substr(md5(cast(id as string)), 1, 4), 16, 10) as double)")
+    kinds = F.when(F.col("id") % 2 == 0, 1.0).otherwise(0.0).alias("label")
+    rows = spark.range(200).select(F.col("id").alias("conn_id"), F.array(digit, digit + 1).alias("features"), kinds, F.when(F.col("id") % 5 > 0, "train").otherwise("test").alias("split"))
+    found = connections.status_confusion(spark, rows, "naive_bayes")
+    assert sum(r.n for r in found.collect()) == 40
+    found.explain(True)
+    assert "md5" not in capsys.readouterr().out
