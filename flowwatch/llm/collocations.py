@@ -4,7 +4,8 @@ Texts are cut into pieces at punctuation and line ends, and pieces into words.
 Each task indexes the words of some megabytes of text at a time: a bidirectional
 FM-index over word numbers (Lam et al., 2009) extends the intervals of all
 phrases by one word, to the left or to the right, and gives each longer phrase
-with its count. Counts are summed over all indexes.
+with its count. Counts are summed over the indexes of a task, and then over all tasks:
+a frequent phrase is in most indexes, but leaves a task once or a few times only.
 
 A phrase is frequent only if its parts are. So pairs of words are counted first,
 then phrases of three whose pairs are frequent, and at last all that have frequent
@@ -39,6 +40,7 @@ UNKNOWN = "und"
 SHARD_BYTES = 3_000_000  # of text in one index; larger ones outgrow the caches
 FILTER_BITS = 1 << 26
 ROWS_AT_ONCE = 50_000
+HELD_BYTES = 48_000_000  # of counts that a task sums before it passes them on
 
 # What each byte is: 0 part of a word, 1 a gap between words, 2 the end of a piece.
 KINDS = np.zeros(256, np.uint8)
@@ -245,13 +247,39 @@ def _hashed(words: Words, found: Phrases) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys[at : at + ROWS_AT_ONCE]), pa.array(found.count[at : at + ROWS_AT_ONCE])], ["key", "n"])
 
 
+def summed(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts ``n`` added up over rows that are equal otherwise. What is held is
+    passed on when its sums take more than half of ``HELD_BYTES``, so a row may come again."""
+
+    def total() -> pa.Table:
+        table = pa.Table.from_batches(held)
+        keys = [name for name in table.column_names if name != "n"]
+        return table.group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
+
+    held, size = [], 0
+    for batch in counts:
+        held.append(batch)
+        size += batch.nbytes
+        if size > HELD_BYTES:
+            sums = total()
+            held, size = sums.to_batches(), sums.nbytes
+            if size > HELD_BYTES // 2:
+                yield from sums.to_batches(ROWS_AT_ONCE)
+                held, size = [], 0
+    if held:
+        yield from total().to_batches(ROWS_AT_ONCE)
+
+
 def _in_parts(texts: DataFrame, rows_of: Callable[[Words], Iterator[pa.RecordBatch]], columns: str) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in joined_by_size(batches, "text", SHARD_BYTES):
             words = split_words(part.column("text"), part.column("lang"))
             if len(words.ids):
                 yield from rows_of(words)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from summed(counts(batches))
+
     return texts.mapInArrow(run, columns)
 
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowwatch.llm import collocations as co
@@ -64,6 +65,29 @@ def test_collocations_match_a_plain_count(spark, texts, monkeypatch, shard_bytes
     assert found == expected and len(expected) > 60
 
 
+@pytest.mark.parametrize("held_bytes", [48_000_000, 200])
+def test_a_task_adds_up_the_counts_of_its_indexes(monkeypatch, held_bytes):
+    monkeypatch.setattr(co, "HELD_BYTES", held_bytes)
+    parts = [pa.RecordBatch.from_pydict({"lang": ["en", "de"], "phrase": ["of the", "of the"], "n": [i, 1]}) for i in range(50)]
+    rows = [tuple(r.values()) for part in co.summed(iter(parts)) for r in part.to_pylist()]
+    assert sorted(rows) == [("de", "of the", 50), ("en", "of the", sum(range(50)))]
+
+
+def test_counts_that_differ_are_passed_on_before_they_pile_up(monkeypatch):
+    monkeypatch.setattr(co, "HELD_BYTES", 800)
+    taken = []
+
+    def parts():
+        for i in range(1_000):
+            taken.append(i)
+            yield pa.RecordBatch.from_pydict({"key": [i], "n": [1]})
+
+    found = co.summed(parts())
+    next(found)
+    assert len(taken) < 100
+    assert 1 + sum(part.num_rows > 0 for part in found) > 10 and len(taken) == 1_000
+
+
 def test_shared_bits_hide_no_phrase(spark, texts, monkeypatch):
     monkeypatch.setattr(co.Filter, "holds", lambda self, keys: np.ones(len(keys), bool))
     rows = spark.createDataFrame(texts, "text string, lang string")
