@@ -2,8 +2,8 @@
 
 A conversation is a protocol plus an unordered pair of endpoints (address,
 port); it splits into connections at idle gaps of more than 60 seconds. The
-sender of a connection's first packet is its source. Gaps are found per
-minute-long slice of each conversation and stitched, so even one
+sender of a connection's first packet is its source. Packets are summed up per
+minute-long slice of each conversation, and gaps are found between slices, so even one
 conversation holding a third of all packets is spread over many tasks.
 
 The traffic features look back over recent connections of the same host or
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from flowwatch.functions.columns import MICROS_PER_SECOND, safe_ratio, seconds_between
-from flowwatch.operators.ordering import gap_sessions, positions_within, with_halo_buckets
+from flowwatch.operators.ordering import SLICE_MICROS, positions_within, with_halo_buckets
 from flowwatch.schema import HOST_FEATURES, TIME_FEATURES
 
 CONNECTION_COLUMNS = [
@@ -43,25 +43,21 @@ def _endpoint(ip: str, port: str) -> Column:
 
 def connection_features(clean: DataFrame, port_services: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """Groups cleaned packets into two-way connections with the six basic
-    features, the service of the destination port and the handshake state."""
-    p = clean.select(
-        "packet_id",
-        "event_time",
-        "protocol",
-        "tcp_flags",
-        "payload_len",
-        "bad_fragment",
-        _endpoint("src_ip", "src_port").alias("a"),
-        _endpoint("dst_ip", "dst_port").alias("b"),
-        F.unix_micros("event_time").alias("t"),
-    )
-    p = p.withColumn("lo", F.least("a", "b")).withColumn("hi", F.greatest("a", "b"))
-    p = gap_sessions(p, ["protocol", "lo", "hi"], "t", "packet_id", gap_seconds * MICROS_PER_SECOND, "seq")
-    from_lo = F.col("a") == F.col("lo")
-    conns = p.groupBy("protocol", "lo", "hi", "seq").agg(
-        F.min(F.struct("t", "packet_id", "a", "b")).alias("first"),
-        F.min("event_time").alias("start_time"),
-        F.max("event_time").alias("end_time"),
+    features, the service of the destination port and the handshake state.
+
+    No slice is longer than the gap, so all packets of a conversation's slice are
+    in one connection. They are summed up first, and only these sums are put in order."""
+    gap = gap_seconds * MICROS_PER_SECOND
+    p = clean.withColumns({
+        "a": _endpoint("src_ip", "src_port"), "b": _endpoint("dst_ip", "dst_port"), "t": F.unix_micros("event_time"),
+    }).filter(F.col("t").isNotNull())
+    p = p.withColumns({
+        "lo": F.least("a", "b"), "hi": F.greatest("a", "b"), "slice": F.floor(F.col("t") / max(1, min(gap, SLICE_MICROS))),
+    }).withColumn("from_lo", F.col("a") == F.col("lo"))
+    from_lo = F.col("from_lo")
+    slices = p.groupBy("protocol", "lo", "hi", "slice").agg(
+        F.min(F.struct("t", "packet_id", "from_lo")).alias("first"),
+        F.max("t").alias("last_t"),
         F.sum(F.when(from_lo, F.col("payload_len")).otherwise(0)).alias("bytes_lo"),
         F.sum(F.when(~from_lo, F.col("payload_len")).otherwise(0)).alias("bytes_hi"),
         F.count(F.when(from_lo, 1)).alias("sent_lo"),
@@ -70,11 +66,21 @@ def connection_features(clean: DataFrame, port_services: DataFrame, gap_seconds:
         F.max(~from_lo & _flags(RST)).alias("rst_hi"),
         F.max(from_lo & _flags(SYN | ACK)).alias("synack_lo"),
         F.max(~from_lo & _flags(SYN | ACK)).alias("synack_hi"),
-        F.count(F.when(F.col("bad_fragment"), 1)).cast("int").alias("wrong_fragment"),
-        F.count(F.when(_flags(URG), 1)).cast("int").alias("urgent"),
-        F.count(F.lit(1)).alias("packets"),
+        F.count(F.when(F.col("bad_fragment"), 1)).alias("wrong_fragment"),
+        F.count(F.when(_flags(URG), 1)).alias("urgent"),
+    )
+    in_order = Window.partitionBy("protocol", "lo", "hi").orderBy("slice")
+    begins = F.coalesce(F.col("first.t") - F.lag("last_t").over(in_order) > gap, F.lit(True))
+    slices = slices.withColumn("begins", begins.cast("int")).withColumn("seq", F.sum("begins").over(in_order))
+    sums = ["bytes_lo", "bytes_hi", "sent_lo", "sent_hi", "wrong_fragment", "urgent"]
+    conns = slices.groupBy("protocol", "lo", "hi", "seq").agg(
+        F.min("first").alias("first"),
+        F.timestamp_micros(F.min("first.t")).alias("start_time"),
+        F.timestamp_micros(F.max("last_t")).alias("end_time"),
+        *[F.sum(c).alias(c) for c in sums],
+        *[F.max(c).alias(c) for c in ("rst_lo", "rst_hi", "synack_lo", "synack_hi")],
     )
-    src_is_lo = F.col("first.a") == F.col("lo")
+    src_is_lo = F.col("first.from_lo")
 
     def by_side(lo_col: str, hi_col: str, other: bool) -> Column:
         # Picks the value of the source's side, or of the other side.
@@ -95,23 +101,24 @@ def connection_features(clean: DataFrame, port_services: DataFrame, gap_seconds:
             F.col("port").alias("dst_port"), F.col("protocol"), F.col("service")
         ).dropDuplicates(["dst_port", "protocol"])
     )
+    source, target = (F.when(side, F.col("lo")).otherwise(F.col("hi")) for side in (src_is_lo, ~src_is_lo))
     out = conns.select(
         F.col("first.packet_id").alias("conn_id"),
         "start_time",
         "end_time",
         "protocol",
-        F.col("first.a.ip").alias("src_ip"),
-        F.col("first.a.port").cast("int").alias("src_port"),
-        F.col("first.b.ip").alias("dst_ip"),
-        F.col("first.b.port").cast("int").alias("dst_port"),
+        source["ip"].alias("src_ip"),
+        source["port"].cast("int").alias("src_port"),
+        target["ip"].alias("dst_ip"),
+        target["port"].cast("int").alias("dst_port"),
         flag.alias("flag"),
         seconds_between(F.col("end_time"), F.col("start_time")).alias("duration"),
         by_side("bytes_lo", "bytes_hi", other=False).cast("bigint").alias("src_bytes"),
         by_side("bytes_lo", "bytes_hi", other=True).cast("bigint").alias("dst_bytes"),
         F.when(F.col("lo") == F.col("hi"), 1).otherwise(0).alias("land"),
-        "wrong_fragment",
-        "urgent",
-        "packets",
+        F.col("wrong_fragment").cast("int").alias("wrong_fragment"),
+        F.col("urgent").cast("int").alias("urgent"),
+        (F.col("sent_lo") + F.col("sent_hi")).alias("packets"),
     )
     # The lookup is a fixed table of well-known ports, so broadcasting it is safe.
     return (
