@@ -308,6 +308,12 @@ def host_traffic_features(conns: DataFrame) -> DataFrame:
     return with_host_traffic_features(conns).select("conn_id", *HOST_FEATURES)
 
 
+def with_traffic_features(conns: DataFrame) -> DataFrame:
+    """Adds both kinds of traffic features to stored connections, each found from
+    the few columns it needs. The others are only shuffled to join them."""
+    return conns.join(time_traffic_features(conns), "conn_id").join(host_traffic_features(conns), "conn_id")
+
+
 def scan_suspects(conns: DataFrame, min_targets: int = 20) -> DataFrame:
     """Sources whose rejected or unanswered connections reach many distinct
     (host, port) targets within one UTC hour."""

@@ -137,7 +137,7 @@ def packet_connection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table partitioned by start date, plus a headed CSV export of the 25
     features in model order."""
     ws = Workspace(spark, data_dir, *CONNECTION_INPUTS)
-    full = tr.with_host_traffic_features(tr.with_time_traffic_features(packet_connections(spark, data_dir)))
+    full = tr.with_traffic_features(packet_connections(spark, data_dir))
     path = ws.table("packet_connection_records")
     full.withColumn("start_date", utc_date(F.col("start_time"))).write.mode("overwrite").partitionBy(
         "start_date"

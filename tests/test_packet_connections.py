@@ -52,3 +52,13 @@ def test_connections_end_at_gaps_of_any_length(spark, gap):
 def test_packets_are_shuffled_once_and_then_their_sums(spark):
     found = traffic.connection_features(spark.createDataFrame([], PACKETS), spark.createDataFrame([], SERVICES))
     assert plan(found).count("Arguments: hashpartitioning(protocol") == 2
+
+
+def test_features_are_found_without_the_other_columns(spark, scratch):
+    columns = {"start_time": "timestamp", "end_time": "timestamp", "duration": "double"}
+    texts = ("protocol", "src_ip", "dst_ip", "service", "flag")
+    schema = ", ".join(f"{c} {columns.get(c, 'string' if c in texts else 'long')}" for c in traffic.CONNECTION_COLUMNS)
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/conns")
+    steps = plan(traffic.with_traffic_features(spark.read.parquet(f"{scratch}/conns"))).split("\n\n")
+    windows = [step for step in steps if ") Window" in step.split("\n")[0]]
+    assert len(windows) > 5 and not any("urgent#" in step for step in windows)
