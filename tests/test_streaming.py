@@ -187,3 +187,10 @@ def test_alerts_are_raised_once_across_a_restart(spark, scratch):
     assert {r.conn_id for r in resumed} == expected
     first_files = {r.conn_id: r.file_name for r in fd.record_dedup(records).withColumnRenamed("first_file", "file_name").collect()}
     assert all(r.first_file == first_files[r.conn_id] for r in resumed)
+
+
+def test_feature_cells_are_converted_as_one_array(spark):
+    """One conversion for each feature makes a method that the JVM never compiles."""
+    features = fd.parse_feed_table(_lines_table(spark, _files())).select("features")
+    plan = features._jdf.queryExecution().optimizedPlan().toString()
+    assert " as array<double>)" in plan and " as double)" not in plan
