@@ -189,6 +189,16 @@ def test_alerts_are_raised_once_across_a_restart(spark, scratch):
     assert all(r.first_file == first_files[r.conn_id] for r in resumed)
 
 
+def test_many_landed_files_are_looked_up_in_few_tasks(spark, landing):
+    """Only the session that reads the files gets the setting; it keeps all others."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    (root, _), before = landing, spark.conf.get(key)
+    session = sf.landed_lines(spark, f"{root}/landing", root).sparkSession
+    assert session.conf.get(key) == str(sf.LISTING_TASKS) and spark.conf.get(key) == before
+    for name in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        assert session.conf.get(name) == spark.conf.get(name)
+
+
 def test_feature_cells_are_converted_as_one_array(spark):
     """One conversion for each feature makes a method that the JVM never compiles."""
     features = fd.parse_feed_table(_lines_table(spark, _files())).select("features")
