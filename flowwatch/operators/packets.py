@@ -10,6 +10,7 @@ in a third of all rows never reaches one task whole.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -235,14 +236,17 @@ def syn_flood_hosts(clean: DataFrame, min_syns: int = 10, min_unanswered: float
 
 
 def approx_distinct_sources(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Exact packets and a HyperLogLog++ estimate of distinct sources per
-    destination host and UTC hour; each group keeps a fixed-size sketch."""
+    """Exact packets and a HyperLogLog estimate of distinct sources, with relative
+    standard deviation ``rsd``, per destination host and UTC hour. A group's sketch
+    grows with its sources up to a fixed size, and a task with many groups sorts
+    them, so it never holds all their sketches at once."""
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
     return (
         clean.withColumn("hour_start", utc_floor(F.col("event_time"), 3600))
         .groupBy("dst_ip", "hour_start")
         .agg(
             F.count(F.lit(1)).alias("packets"),
-            F.approx_count_distinct("src_ip", rsd).alias("sources_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("src_ip", registers)).alias("sources_estimate"),
         )
     )
 

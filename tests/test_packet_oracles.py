@@ -54,6 +54,12 @@ def test_distinct_source_estimates_within_bounds(spark, sf001):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
+def test_distinct_source_sketches_are_not_held_all_at_once(spark, sf0001):
+    """Only this kind of aggregate turns to sorting once a task has many groups."""
+    plan = pj.approx_distinct_sources(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan
+
+
 def test_payload_percentiles_within_rank_error(spark, sf001):
     values = {}
     for proto, port, v in duck(f"WITH {sql.CLEAN_CTE} SELECT protocol, dst_port, payload_len FROM clean", sf001):
