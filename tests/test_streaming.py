@@ -204,3 +204,18 @@ def test_feature_cells_are_converted_as_one_array(spark):
     features = fd.parse_feed_table(_lines_table(spark, _files())).select("features")
     plan = features._jdf.queryExecution().optimizedPlan().toString()
     assert " as array<double>)" in plan and " as double)" not in plan
+
+
+def test_a_line_is_judged_once(spark):
+    """A filter on the reason must not work it out a second time."""
+    records = fd.ingested_records(fd.parse_feed_table(_lines_table(spark, _files())))
+    assert records._jdf.queryExecution().optimizedPlan().toString().count(fd.FEATURE_CELLS_PATTERN) == 1
+
+
+def test_long_numbers_before_a_bad_cell_are_read_once(spark):
+    """The line is made up: if each number could be cut in several ways, judging it would never end."""
+    cells = {c: "123456789" for c in FEATURES} | {"conn_id": "1", "event_time": "2026-03-02T00:00:00.000000Z", "service": "http", FEATURES[-1]: "?"}
+    columns = [c for c in FEED_STANDARD_ORDER if c != "status"]
+    lines = [",".join(columns), ",".join(cells[c] for c in columns)]
+    parsed = fd.parse_feed_table(_lines_table(spark, [("landing/long.csv", lines, 0)]))
+    assert [r.reason for r in parsed.filter("line_no = 2").collect()] == ["bad_number"]
